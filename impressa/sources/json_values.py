@@ -45,18 +45,6 @@ IMPRESSION_FIELDS = (
     "platform",
 )
 
-# One-letter JSON type codes used in ``ktypes`` and ``ftypes``.
-# '-' absent, 'n' null, 's' string, 'i' integer, 'f' other number,
-# 'b' boolean, 'o' object, 'r' array.
-TYPE_NAMES = {
-    "n": "null",
-    "s": "string",
-    "i": "number",
-    "f": "number",
-    "b": "boolean",
-    "o": "object",
-    "r": "array",
-}
 
 _WS = re.compile(r"[ \t\n\r]*")
 
