@@ -341,8 +341,10 @@ def top_terms_daily(t: LogTables, k: int = 10) -> DataFrame:
 
 def field_profile(t: LogTables) -> DataFrame:
     o = records.objects(values(t))
-    pairs = o.select(F.explode(F.arrays_zip(F.col("keys"), F.split(F.col("ktypes"), "(?!^)"))).alias("p"))
-    pairs = pairs.select(F.col("p")["keys"].alias("field"), F.col("p")["1"].alias("code"))
+    pairs = o.select(
+        F.explode(F.expr("transform(keys, (k, i) -> named_struct('field', k, 'code', substring(ktypes, i + 1, 1)))"))
+        .alias("p")
+    ).select("p.field", "p.code")
     counts = {name: F.count(F.when(F.col("code").isin(*codes), 1)) for name, codes in _PROFILE_TYPES.items()}
     return pairs.groupBy("field").agg(
         F.count(F.lit(1)).alias("present"), *[c.alias(name) for name, c in counts.items()]
