@@ -91,6 +91,7 @@ class IngestJob:
         self.done_path = f"{self.root}/done"
         self.rejects_path = f"{self.root}/rejects"
         self.counts_path = f"{self.root}/batch_counts"
+        self.last_values: DataFrame | None = None
         checkpoint_root(spark)
 
     # ----------------------------------------------------------- state
@@ -98,7 +99,7 @@ class IngestJob:
     def done_sources(self) -> DataFrame:
         if not path_exists(self.spark, self.done_path):
             return self.spark.createDataFrame([], "source string")
-        return self.spark.read.schema("source string").parquet(self.done_path)
+        return self.spark.read.parquet(self.done_path).select("source")
 
     def pending(self) -> DataFrame:
         finished = self.archive.sources().unionByName(self.done_sources())
@@ -150,6 +151,7 @@ class IngestJob:
         files = self.manifest(batch_id)
         n_files = files.count()
         values = scan_values(self.lines_for(files), self.chunk_lines).checkpoint()
+        self.last_values = values
         rollup = daily_rollup(records.impressions(values)).checkpoint()
         has_rows = not rollup.isEmpty()
 

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.operators.rollup import with_day
 from impressa.plans import reports
 from impressa.plans.ingest import IngestJob, StopAfterStep, log_files
-from impressa.schema import ROLLUP_COLUMNS, SERVING_COLUMNS
+from impressa.schema import SERVING_COLUMNS
 from impressa.session import scratch_path
 from impressa.sinks.archive import ArchiveStore, archive_records
 from impressa.sinks.ledger import KeyedLedger
@@ -26,7 +25,7 @@ def ingest_job(spark: SparkSession, root: str, archive: DataFrame | None = None,
     """An ingest job over a tables folder, in a new warehouse seeded from it."""
     t = LogTables(spark, root)
     job = IngestJob(spark, scratch_path(spark, "ingest"), t.landing_files, t.lines_of, **kw)
-    job.serving.create(with_day(t.serving_rollup.select(*ROLLUP_COLUMNS)).select(*SERVING_COLUMNS))
+    job.serving.create(t.serving_rollup.select(*SERVING_COLUMNS))
     job.archive.seed(t.archive_rows if archive is None else archive)
     return job
 
@@ -101,7 +100,7 @@ def archive_new_files(spark: SparkSession, root: str) -> DataFrame:
 def _store(spark: SparkSession, root: str) -> ServingStore:
     t = LogTables(spark, root)
     store = ServingStore(spark, scratch_path(spark, "serving"))
-    store.create(with_day(t.serving_rollup.select(*ROLLUP_COLUMNS)).select(*SERVING_COLUMNS))
+    store.create(t.serving_rollup.select(*SERVING_COLUMNS))
     return store
 
 

@@ -37,7 +37,7 @@ class KeyedLedger:
             return False
         if rows is None:
             rows = self.spark.createDataFrame([], LEDGER_SCHEMA)
-        rows.select(*KEY).write.mode("errorifexists").parquet(self.path)
+        rows.select(*KEY).distinct().write.mode("errorifexists").parquet(self.path)
         return True
 
     def read(self) -> DataFrame:
