@@ -53,13 +53,13 @@ def log_files(landing_files: DataFrame) -> DataFrame:
 
 
 def batch_counts(files: int, values: DataFrame, rollup: DataFrame) -> DataFrame:
-    """One row describing what a batch read and loaded."""
-    r = records.rejects(values)
-    spark = values.sparkSession
-    read = values.count()
-    rejected = r.count()
+    """One row describing what a batch read and loaded (one pass over the values)."""
+    status = records.log_time(values)["status"]
+    rejected = (F.col("kind") != "object") | (status == "bad")
+    totals = values.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(rejected, 1)).alias("rejects")).first()
+    read, rejects = int(totals["read"]), int(totals["rejects"])
     rows = rollup.count()
-    return spark.createDataFrame([(files, read, rejected, read - rejected, rows)], COUNTS_SCHEMA)
+    return values.sparkSession.createDataFrame([(files, read, rejects, read - rejects, rows)], COUNTS_SCHEMA)
 
 
 class IngestJob:
@@ -150,9 +150,11 @@ class IngestJob:
     def process(self, batch_id: str, stop_after: str | None = None) -> None:
         files = self.manifest(batch_id)
         n_files = files.count()
-        values = scan_values(self.lines_for(files), self.chunk_lines).checkpoint()
+        if self.last_values is not None:
+            self.last_values.unpersist()
+        values = scan_values(self.lines_for(files), self.chunk_lines).persist()
         self.last_values = values
-        rollup = daily_rollup(records.impressions(values)).checkpoint()
+        rollup = daily_rollup(records.impressions(values)).persist()
         has_rows = not rollup.isEmpty()
 
         # 2 and 3: partial rollup, then the touched days of the serving table.
@@ -181,6 +183,7 @@ class IngestJob:
 
         # 5: mark the files done; this also finishes the batch.
         files.select("source").write.mode("overwrite").parquet(f"{self.done_path}/batch_id={batch_id}")
+        rollup.unpersist()
         self._stop("done", stop_after)
 
     def replay(self, batch_id: str) -> None:

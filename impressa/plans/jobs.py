@@ -25,7 +25,7 @@ def ingest_job(spark: SparkSession, root: str, archive: DataFrame | None = None,
     """An ingest job over a tables folder, in a new warehouse seeded from it."""
     t = LogTables(spark, root)
     job = IngestJob(spark, scratch_path(spark, "ingest"), t.landing_files, t.lines_of, **kw)
-    job.serving.create(t.serving_rollup.select(*SERVING_COLUMNS))
+    job.serving.adopt(t.serving_rollup)
     job.archive.seed(t.archive_rows if archive is None else archive)
     return job
 

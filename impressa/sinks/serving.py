@@ -77,16 +77,18 @@ class ServingStore:
     def _base(self) -> DataFrame:
         return self.spark.read.schema(SERVING_SCHEMA).parquet(self.base_path)
 
-    def adopt(self) -> None:
-        """Take the current table rows as the base, once, and merge repeated keys.
+    def adopt(self, rows: DataFrame | None = None) -> None:
+        """Take the table's rows (or ``rows``) as the base, once, and merge repeated keys.
 
         Earlier loads may have left a key twice; after adoption every key is
         one row. Runs only when no base exists yet.
         """
         if path_exists(self.spark, self.base_path):
             return
-        self.create()
-        current = with_day(self.read().select(*ROLLUP_COLUMNS), self.zone)
+        if rows is None:
+            self.create()
+            rows = self.read()
+        current = with_day(rows.select(*ROLLUP_COLUMNS), self.zone)
         current.write.mode("overwrite").partitionBy("day").parquet(self.base_path)
         merged = serving_rows(self._base(), self.zone)
         self._write_days(merged, days=None)

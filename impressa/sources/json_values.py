@@ -61,20 +61,22 @@ class _FloatText(float):
 _DECODER = json.JSONDecoder(parse_float=_FloatText)
 
 
+# One-letter JSON type codes: 'n' null, 's' string, 'i' integer, 'f' other
+# number, 'b' boolean, 'o' object, 'r' array ('-' marks an absent field).
+_CODES = {
+    type(None): "n",
+    bool: "b",
+    str: "s",
+    int: "i",
+    float: "f",
+    _FloatText: "f",
+    dict: "o",
+    list: "r",
+}
+
+
 def type_code(value) -> str:
-    if value is None:
-        return "n"
-    if isinstance(value, bool):
-        return "b"
-    if isinstance(value, str):
-        return "s"
-    if isinstance(value, int):
-        return "i"
-    if isinstance(value, float):
-        return "f"
-    if isinstance(value, dict):
-        return "o"
-    return "r"
+    return _CODES[type(value)]
 
 
 def json_text(value) -> str | None:
@@ -133,20 +135,24 @@ def split_values(text: str, open_end: bool):
         pos = _WS.match(text, end).end()
 
 
+_ABSENT = object()
+
+
 def object_details(obj: dict):
     """Keys in first-appearance order with type codes, and the impression fields."""
-    keys = list(obj.keys())
-    ktypes = "".join(type_code(obj[k]) for k in keys)
+    codes = _CODES
+    keys = list(obj)
+    ktypes = "".join([codes[type(v)] for v in obj.values()])
     fvals = []
     ftypes = []
     for name in IMPRESSION_FIELDS:
-        if name in obj:
-            value = obj[name]
-            fvals.append(json_text(value))
-            ftypes.append(type_code(value))
-        else:
+        value = obj.get(name, _ABSENT)
+        if value is _ABSENT:
             fvals.append(None)
             ftypes.append("-")
+        else:
+            fvals.append(value if type(value) is str else json_text(value))
+            ftypes.append(codes[type(value)])
     return keys, ktypes, fvals, "".join(ftypes)
 
 
