@@ -213,10 +213,11 @@ class IngestJob:
     def counts(self) -> DataFrame:
         if not path_exists(self.spark, self.counts_path):
             return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
+        cols = [c.split()[0] for c in COUNTS_SCHEMA.split(", ")]
+        return self.spark.read.parquet(self.counts_path).select(*cols)
 
     def rejects(self) -> DataFrame:
         schema = "source string, file_name string, seq long, raw string, reason string"
         if not path_exists(self.spark, self.rejects_path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.rejects_path)
+        return self.spark.read.parquet(self.rejects_path).select("source", "file_name", "seq", "raw", "reason")

@@ -42,6 +42,7 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.json.gz",
 
     raw = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
         .load(folder)
