@@ -262,9 +262,9 @@ def scan_values(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     carry_cols = ["c_owner", "c_lseq", "c_line", "c_text"]
     checkpoint_root(chunked.sparkSession)
     tails = tails_of(fresh).checkpoint()
-    used = tails.limit(0).checkpoint()
+    used = tails.limit(0)
     redone = []  # (round, values parsed again, keys of the chunks parsed again)
-    while True:
+    while not tails.isEmpty() or redone:
         expected = (
             tails.join(links, ["file_name", "chunk"])
             .where(F.col("next_chunk").isNotNull())
