@@ -28,7 +28,7 @@ from impressa.operators.rollup import daily_rollup, merge_rollups, prepare_for_l
 from impressa.schema import KEY, ROLLUP_COLUMNS
 from impressa.sources.json_lines import classify_lines
 from impressa.sources.json_values import DEFAULT_CHUNK_LINES, scan_values
-from impressa.sources.tables import LogTables
+from impressa.sources.tables import LogTables, small_side
 
 DEFAULT_RUN_TIME = "2024-08-30 01:40:00"
 
@@ -331,11 +331,22 @@ def top_terms_daily(t: LogTables, k: int = 10) -> DataFrame:
         F.col("day").isNotNull() & F.col("search_term").isNotNull() & (F.col("search_term") != "")
     )
     per_term = s.groupBy("day", "search_term").agg(F.sum("count_event").cast("long").alias("impressions"))
-    w = Window.partitionBy("day").orderBy(F.desc("impressions"), F.asc("search_term"))
-    ranked = per_term.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc("impressions"), F.asc("search_term")]
+    # Exact two-stage top-k: the top k of each hash bucket of terms, then of each day,
+    # so no single task sorts all terms of a busy day.
+    bucket = F.abs(F.xxhash64("search_term")) % F.lit(TOP_K_BUCKETS)
+    local = per_term.withColumn("b", bucket).withColumn(
+        "r", F.row_number().over(Window.partitionBy("day", "b").orderBy(*order))
+    )
+    survivors = local.where(F.col("r") <= k).drop("b", "r")
+    w = Window.partitionBy("day").orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("day", "rank", "search_term", "impressions")
 
 
+TOP_K_BUCKETS = 64
+
+
 # ------------------------------------------------------------ profiles
 
 
@@ -463,7 +474,7 @@ def duplicate_file_contents(t: LogTables, chunk_lines: int = DEFAULT_CHUNK_LINES
     )
     fp = ["h1", "h2", "n_lines", "n_chars"]
     groups = prints.groupBy(*fp).agg(F.min("file_name").alias("first"), F.count(F.lit(1)).alias("size"))
-    candidates = prints.join(groups.where(F.col("size") > 1), fp).select("file_name", "first")
+    candidates = small_side(prints.join(groups.where(F.col("size") > 1), fp).select("file_name", "first"))
     # Exact check of each candidate against its group's first file.
     mine = lines.join(candidates, "file_name").select("file_name", "first", "ordinal", F.col("body").alias("mine"))
     theirs = lines.select(F.col("file_name").alias("first"), "ordinal", F.col("body").alias("theirs"))

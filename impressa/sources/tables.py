@@ -47,6 +47,26 @@ class LogTables:
         return self.table("run_requests")
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """Log lines of the files named in ``files.name``."""
+        """Log lines of the files named in ``files.name``.
+
+        The set of names is counted first and broadcast when small, so the
+        lines are filtered where they are read and a file holding many lines
+        never lands in one shuffle partition.
+        """
         names = files.select(F.col("name").alias("file_name")).distinct()
-        return self.log_lines.join(names, "file_name", "left_semi")
+        return self.log_lines.join(small_side(names), "file_name", "left_semi")
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is at most ``limit``.
+
+    The frame is checkpointed first, so the count and the join read the same rows.
+    """
+    from impressa.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint()
+    return F.broadcast(fixed) if fixed.count() <= limit else fixed

@@ -121,3 +121,138 @@ def test_term_variant_groups(spark, root):
             variants.setdefault(s, set()).add(raw)
             counts[s] = counts.get(s, 0) + 1
     assert got == {k: (len(variants[k]), counts[k]) for k in counts}
+
+
+def _slot_date(name, digits_only):
+    m = bf.re.search(r"([0-9]{8})_([0-9]{4})", name)
+    if not m:
+        return None
+    try:
+        d = dt.datetime.strptime(m.group(1), "%Y%m%d")
+        if not digits_only:
+            hh, mm = int(m.group(2)[:2]), int(m.group(2)[2:])
+            if hh > 23 or mm > 59:
+                return None
+        return d.date()
+    except ValueError:
+        return None
+
+
+def test_validate_raw_batch(spark, root):
+    got = {r.file_name: tuple(r)[1:] for r in catalog.validate_raw_batch(spark, root).collect()}
+    want = {}
+    lines = bf.read(root, "log_lines")
+    for f in set(lines["file_name"]):
+        want[f] = [0] * 7
+    for f, _, kind, _, obj in bf.values(root):
+        w = want[f]
+        w[0] += 1
+        if kind == "object":
+            w[1] += 1
+            if bf.log_time(obj)[0] == "bad":
+                w[4] += 1
+            if "region" in obj and obj["region"] is not None and bf.as_int(obj["region"], -128, 127, trim=False) is None:
+                w[5] += 1
+            p = obj.get("position", None)
+            if "position" in obj and p is not None and p != "" and bf.as_int(p) is None:
+                w[6] += 1
+        elif kind == "bad":
+            w[2] += 1
+        else:
+            w[3] += 1
+    assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_day_rules_and_lag(spark, root):
+    mismatch = {r.event_date: (r.impressions, r.utc_day_differs) for r in catalog.day_rule_mismatch(spark, root).collect()}
+    lag = {r.lag_days: (r.impressions, r.files) for r in catalog.late_events_by_lag(spark, root).collect()}
+    want_m, want_l, files = {}, {}, {}
+    for f, _, kind, _, obj in bf.values(root):
+        if kind != "object":
+            continue
+        status, written, _, instant = bf.log_time(obj)
+        if status != "ok":
+            continue
+        n, d = want_m.get(written, (0, 0))
+        want_m[written] = (n + 1, d + (instant.date() != written))
+        slot = _slot_date(f, digits_only=True)
+        if slot is not None:
+            k = (slot - written).days
+            n, _ = want_l.get(k, (0, 0))
+            files.setdefault(k, set()).add(f)
+            want_l[k] = (n + 1, len(files[k]))
+    assert mismatch == want_m
+    assert lag == want_l
+
+
+def test_duplicate_values_and_rejects_by_slot(spark, root):
+    got = {r.file_name: (r.objects, r.distinct_objects, r.repeated) for r in
+           catalog.duplicate_values_by_file(spark, root).collect()}
+    texts = {}
+    for f, _, kind, raw, _ in bf.values(root):
+        if kind == "object":
+            texts.setdefault(f, []).append(raw)
+    assert got == {f: (len(t), len(set(t)), len(t) - len(set(t))) for f, t in texts.items()}
+    by_slot = {(r.slot_date, r.reason): (r.rejects, r.files) for r in catalog.rejects_by_slot_day(spark, root).collect()}
+    want, names = {}, {}
+    for f, _, _, reason in bf.rejects(root):
+        k = (_slot_date(f, digits_only=False), reason)
+        n, _ = want.get(k, (0, 0))
+        names.setdefault(k, set()).add(f)
+        want[k] = (n + 1, len(names[k]))
+    assert by_slot == want
+
+
+def test_line_scans(spark, root):
+    kinds = {(r.file_name, r.line_no): r.kind for r in catalog.scan_json_lines(spark, root).collect()}
+    typed = {(r.file_name, r.line_no): tuple(r)[2:] for r in catalog.scan_json_typed(spark, root).collect()}
+    lines = bf.read(root, "log_lines").drop_duplicates(["file_name", "line_no"])
+    want_k, want_t = {}, {}
+    for r in lines.itertuples(index=False):
+        s = r.body.strip(" \t\r\n")
+        if s == "":
+            continue
+        try:
+            obj, end = bf.json.JSONDecoder(parse_float=bf._Num).raw_decode(s)
+            kind = "bad" if end != len(s) else (
+                "object" if isinstance(obj, dict) else "array" if isinstance(obj, list) else "scalar")
+        except ValueError:
+            kind = "bad"
+        want_k[(r.file_name, r.line_no)] = kind
+        if kind == "object":
+            want_t[(r.file_name, r.line_no)] = tuple(bf.text_of(obj.get(n)) for n in bf.FIELDS)
+    assert kinds == want_k
+    assert typed == want_t
+
+
+def test_archive_reconcile_and_tracks(spark, root):
+    got = {r.source: (r.archived_rows, r.file_objects, r.matches) for r in catalog.archive_reconcile(spark, root).collect()}
+    archive = bf.read(root, "archive_rows")
+    names = set(bf.read(root, "landing_files")["name"])
+    objects = {}
+    for f, _, kind, _, _ in bf.values(root):
+        if kind == "object":
+            objects[f] = objects.get(f, 0) + 1
+    want = {}
+    for src, n in archive.groupby("source").size().items():
+        if src + ".json.gz" in names:
+            o = objects.get(src + ".json.gz", 0)
+            want[src] = (int(n), o, int(n) == o)
+    assert got == want
+    tracks = {r.event_date: (r.tracks_est, r.impressions) for r in catalog.approx_distinct_tracks_daily(spark, root).collect()}
+    exact, imps = {}, {}
+    for f, _, kind, _, obj in bf.values(root):
+        if kind != "object":
+            continue
+        status, written, _, _ = bf.log_time(obj)
+        if status != "ok":
+            continue
+        imps[written] = imps.get(written, 0) + 1
+        t = obj.get("track_id")
+        exact.setdefault(written, set())
+        if isinstance(t, str) and t != "":
+            exact[written].add(t)
+    assert set(tracks) == set(imps)
+    for d, (est, n) in tracks.items():
+        assert n == imps[d]
+        assert abs(est - len(exact[d])) <= 0.05 * len(exact[d])
