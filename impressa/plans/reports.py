@@ -372,7 +372,19 @@ _PROFILE_TYPES = {
 }
 
 
-def validate_raw_batch(t: LogTables) -> DataFrame:
+class RejectedValuesError(RuntimeError):
+    pass
+
+
+def validate_raw_batch(t: LogTables, strict: bool = False) -> DataFrame:
+    """Per file: values, objects and each kind of defect; strict mode fails on any reject."""
+    out = _validate(t)
+    if strict and not out.where("bad_json + not_object + bad_time > 0").isEmpty():
+        raise RejectedValuesError("the batch holds values the ingest rejects")
+    return out
+
+
+def _validate(t: LogTables) -> DataFrame:
     v = values(t)
     lt = records.log_time(v)
     is_obj = F.col("kind") == "object"
