@@ -14,7 +14,7 @@ on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The pipeline's local zone (Vietnam, UTC+7, no daylight saving).
@@ -30,8 +30,8 @@ LOG_TIME_PATTERN = (
 _DAY_SECONDS = 86400
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, LOG_TIME_PATTERN, i)
+def _item(arr: Column, i: int) -> Column:
+    return F.try_element_at(arr, F.lit(i))
 
 
 def parse_log_time(text: Column, is_string: Column | None = None) -> Column:
@@ -41,30 +41,36 @@ def parse_log_time(text: Column, is_string: Column | None = None) -> Column:
     ``day_start`` (midnight of the written date in the written offset, as an
     instant) and ``instant`` (the full time as an instant). ``is_string`` tells
     whether the JSON value was a string; a non-string value is bad.
+
+    One regular-expression match checks the shape; the parts then come from
+    plain splits and the calendar check from ``last_day``, which keeps the
+    expression cheap even when the optimizer evaluates it more than once.
     """
     if is_string is None:
         is_string = F.lit(True)
     matched = F.regexp_like(text, F.lit(LOG_TIME_PATTERN))
-    y, mo, d = (_part(text, i).cast("int") for i in (1, 2, 3))
-    h, mi, s = (_part(text, i).cast("int") for i in (4, 5, 6))
-    off = _part(text, 7)
-    digits = F.regexp_replace(off, "[+:-]", "")
-    off_h = F.when(off == "Z", F.lit(0)).otherwise(F.substring(digits, 1, 2).cast("int"))
-    off_m = F.when(off == "Z", F.lit(0)).otherwise(F.substring(digits, 3, 2).cast("int"))
+    parts = F.split(text, " ")
+    ymd = F.split(_item(parts, 1), "-")
+    hms = F.split(_item(parts, 2), ":")
+    off = F.translate(_item(parts, 3), ":", "")
+    y, mo, d = (_item(ymd, i).cast("int") for i in (1, 2, 3))
+    h, mi, s = (_item(hms, i).cast("int") for i in (1, 2, 3))
+    off_h = F.when(off == "Z", F.lit(0)).otherwise(F.substring(off, 2, 2).cast("int"))
+    off_m = F.when(off == "Z", F.lit(0)).otherwise(F.substring(off, 4, 2).cast("int"))
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_seconds = sign * (off_h * 3600 + off_m * 60)
-    stamp = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    month_ok = mo.between(1, 12)
+    first_of_month = F.make_date(y, F.when(month_ok, mo).otherwise(F.lit(1)), F.lit(1))
     valid = (
         matched
-        & stamp.isNotNull()
+        & month_ok
+        & d.between(1, F.dayofmonth(F.last_day(first_of_month)))
         & (h <= 23)
         & (mi <= 59)
         & (s <= 59)
         & (off_h <= 23)
         & (off_m <= 59)
     )
-    written = F.make_date(y, mo, d)
-    day_seconds = F.unix_date(written).cast("long") * _DAY_SECONDS
     missing = text.isNull() | (is_string & (text == ""))
     status = (
         F.when(missing, F.lit("missing"))
@@ -72,9 +78,10 @@ def parse_log_time(text: Column, is_string: Column | None = None) -> Column:
         .otherwise(F.lit("bad"))
     )
     ok = status == "ok"
+    day_seconds = (F.unix_date(first_of_month).cast("long") + d - 1) * _DAY_SECONDS
     return F.struct(
         status.alias("status"),
-        F.when(ok, written).alias("written_date"),
+        F.when(ok, F.date_add(first_of_month, d - 1)).alias("written_date"),
         F.when(ok, F.timestamp_seconds(day_seconds - off_seconds)).alias("day_start"),
         F.when(ok, F.timestamp_seconds(day_seconds + h * 3600 + mi * 60 + s - off_seconds)).alias("instant"),
     )
@@ -119,3 +126,72 @@ def ntz_to_instant(local: Column, zone: str = LOCAL_ZONE) -> Column:
         + F.second(utc)
     )
     return F.timestamp_seconds(seconds)
+
+
+def with_log_time(df: DataFrame, text: Column, is_string: Column | None = None, name: str = "lt") -> DataFrame:
+    """Add the :func:`parse_log_time` struct as column ``name``, computed in stages.
+
+    The parts, the validity and the status are separate projections, so each
+    is evaluated once per row; a single nested expression would be re-evaluated
+    inside every conditional field of the struct.
+    """
+    if is_string is None:
+        is_string = F.lit(True)
+    cols = df.columns
+    matched = F.regexp_like(text, F.lit(LOG_TIME_PATTERN))
+    parts = F.split(text, " ")
+    ymd = F.split(_item(parts, 1), "-")
+    hms = F.split(_item(parts, 2), ":")
+    off = F.translate(_item(parts, 3), ":", "")
+    stage1 = df.select(
+        "*",
+        F.when(matched, _item(ymd, 1).cast("int")).alias("_lt_y"),
+        F.when(matched, _item(ymd, 2).cast("int")).alias("_lt_mo"),
+        F.when(matched, _item(ymd, 3).cast("int")).alias("_lt_d"),
+        F.when(matched, _item(hms, 1).cast("int")).alias("_lt_h"),
+        F.when(matched, _item(hms, 2).cast("int")).alias("_lt_mi"),
+        F.when(matched, _item(hms, 3).cast("int")).alias("_lt_s"),
+        F.when(matched, off).alias("_lt_off"),
+        (text.isNull() | (is_string & (text == ""))).alias("_lt_missing"),
+        is_string.alias("_lt_str"),
+    )
+    y, mo, d = F.col("_lt_y"), F.col("_lt_mo"), F.col("_lt_d")
+    h, mi, s = F.col("_lt_h"), F.col("_lt_mi"), F.col("_lt_s")
+    off = F.col("_lt_off")
+    off_h = F.when(off == "Z", F.lit(0)).otherwise(F.substring(off, 2, 2).cast("int"))
+    off_m = F.when(off == "Z", F.lit(0)).otherwise(F.substring(off, 4, 2).cast("int"))
+    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    month_ok = mo.between(1, 12)
+    first = F.make_date(y, F.when(month_ok, mo).otherwise(F.lit(1)), F.lit(1))
+    valid = (
+        month_ok
+        & d.between(1, F.dayofmonth(F.last_day(first)))
+        & (h <= 23)
+        & (mi <= 59)
+        & (s <= 59)
+        & (off_h <= 23)
+        & (off_m <= 59)
+    )
+    status = (
+        F.when(F.col("_lt_missing"), F.lit("missing"))
+        .when(F.col("_lt_str") & F.coalesce(valid, F.lit(False)), F.lit("ok"))
+        .otherwise(F.lit("bad"))
+    )
+    stage2 = stage1.select(
+        *cols,
+        status.alias("_lt_status"),
+        F.date_add(first, d - 1).alias("_lt_date"),
+        (h * 3600 + mi * 60 + s).alias("_lt_clock"),
+        (sign * (off_h * 3600 + off_m * 60)).alias("_lt_offset"),
+    )
+    ok = F.col("_lt_status") == "ok"
+    day_seconds = F.unix_date(F.col("_lt_date")).cast("long") * _DAY_SECONDS
+    return stage2.select(
+        *cols,
+        F.struct(
+            F.col("_lt_status").alias("status"),
+            F.when(ok, F.col("_lt_date")).alias("written_date"),
+            F.when(ok, F.timestamp_seconds(day_seconds - F.col("_lt_offset"))).alias("day_start"),
+            F.when(ok, F.timestamp_seconds(day_seconds + F.col("_lt_clock") - F.col("_lt_offset"))).alias("instant"),
+        ).alias(name),
+    )

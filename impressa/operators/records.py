@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from impressa.functions.logtime import parse_log_time
+from impressa.functions.logtime import with_log_time
 from impressa.functions.names import source_stem
 from impressa.functions.numbers import narrow_region as _narrow
 from impressa.functions.numbers import whole_number
@@ -88,8 +88,9 @@ def fill_null_strings(values: DataFrame) -> DataFrame:
     )
 
 
-def log_time(values: DataFrame) -> Column:
-    return parse_log_time(field_text("fluentd_time"), field_code("fluentd_time") == "s")
+def with_time(values: DataFrame, name: str = "lt") -> DataFrame:
+    """Add the parsed log time of each object as struct column ``name``."""
+    return with_log_time(values, field_text("fluentd_time"), field_code("fluentd_time") == "s", name)
 
 
 def rejects(values: DataFrame) -> DataFrame:
@@ -98,14 +99,15 @@ def rejects(values: DataFrame) -> DataFrame:
     'bad_json' for a syntax error, 'not_object' for arrays and scalars, and
     'bad_time' for objects whose log time is present but not valid.
     """
-    status = log_time(values)["status"]
+    timed = with_time(values)
+    status = F.col("lt.status")
     reason = (
         F.when(F.col("kind") == "bad", F.lit("bad_json"))
         .when(F.col("kind").isin("array", "scalar"), F.lit("not_object"))
         .when((F.col("kind") == "object") & (status == "bad"), F.lit("bad_time"))
     )
     return (
-        values.select("file_name", "seq", F.col("text").alias("raw"), reason.alias("reason"))
+        timed.select("file_name", "seq", F.col("text").alias("raw"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .select(source_stem(F.col("file_name")).alias("source"), "file_name", "seq", "raw", "reason")
     )
@@ -119,12 +121,11 @@ def impressions(values: DataFrame, keep_bad_time: bool = False) -> DataFrame:
     out unless ``keep_bad_time``. ``position`` and ``region`` are integers when
     they are a JSON integer or a digit string within INT range.
     """
-    t = log_time(values)
-    out = objects(values).select(
+    out = with_time(objects(values), "t").select(
         "file_name",
         "seq",
         "text",
-        t.alias("t"),
+        "t",
         *[with_default(n).alias(n) for n in ("track_id", "page_id", "block_id", "platform")],
         with_default("search_term").alias("raw_term"),
         field_code("search_term").alias("term_code"),

@@ -54,9 +54,8 @@ def log_files(landing_files: DataFrame) -> DataFrame:
 
 def batch_counts(files: int, values: DataFrame, rollup: DataFrame) -> DataFrame:
     """One row describing what a batch read and loaded (one pass over the values)."""
-    status = records.log_time(values)["status"]
-    rejected = (F.col("kind") != "object") | (status == "bad")
-    totals = values.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(rejected, 1)).alias("rejects")).first()
+    rejected = (F.col("kind") != "object") | (F.col("lt.status") == "bad")
+    totals = records.with_time(values).agg(F.count(F.lit(1)).alias("read"), F.count(F.when(rejected, 1)).alias("rejects")).first()
     read, rejects = int(totals["read"]), int(totals["rejects"])
     rows = rollup.count()
     return values.sparkSession.createDataFrame([(files, read, rejects, read - rejects, rows)], COUNTS_SCHEMA)
@@ -152,7 +151,7 @@ class IngestJob:
         n_files = files.count()
         if self.last_values is not None:
             self.last_values.unpersist()
-        values = scan_values(self.lines_for(files), self.chunk_lines).persist()
+        values = scan_values(self.lines_for(files), self.chunk_lines, keep_keys=False).persist()
         self.last_values = values
         rollup = daily_rollup(records.impressions(values)).persist()
         has_rows = not rollup.isEmpty()
@@ -177,8 +176,7 @@ class IngestJob:
         # 4: archive each file of the batch that is not archived yet.
         source = F.substring(F.col("file_name"), F.lit(1), F.length("file_name") - F.lit(8))
         archived = archive_records(values, source)
-        if not archived.isEmpty():
-            self.archive.write_new(archived)
+        self.archive.write_new(archived, sources=files)
         self._stop("archive", stop_after)
 
         # 5: mark the files done; this also finishes the batch.

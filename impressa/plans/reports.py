@@ -33,10 +33,19 @@ from impressa.sources.tables import LogTables, small_side
 DEFAULT_RUN_TIME = "2024-08-30 01:40:00"
 
 
-def values(t: LogTables, files: DataFrame | None = None, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Split JSON values of all files, or of ``files`` (a frame with ``name``)."""
+def values(
+    t: LogTables,
+    files: DataFrame | None = None,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    text: bool = True,
+    keys: bool = False,
+) -> DataFrame:
+    """Split JSON values of all files, or of ``files`` (a frame with ``name``).
+
+    ``text`` and ``keys`` say whether the job needs the values' text and key lists.
+    """
     lines = t.log_lines if files is None else t.lines_of(files)
-    return scan_values(lines, chunk_lines)
+    return scan_values(lines, chunk_lines, keep_text=text, keep_keys=keys)
 
 
 # ---------------------------------------------------------------- scans
@@ -93,19 +102,19 @@ def keep_json_objects(t: LogTables) -> DataFrame:
 
 
 def project_with_defaults(t: LogTables) -> DataFrame:
-    return records.project_with_defaults(values(t))
+    return records.project_with_defaults(values(t, text=False))
 
 
 def drop_columns(t: LogTables) -> DataFrame:
-    return records.drop_fields(values(t))
+    return records.drop_fields(values(t, text=False, keys=True))
 
 
 def narrow_region(t: LogTables, strict: bool = False) -> DataFrame:
-    return records.narrow_region(values(t), strict)
+    return records.narrow_region(values(t, text=False), strict)
 
 
 def fill_null_strings(t: LogTables) -> DataFrame:
-    return records.fill_null_strings(values(t))
+    return records.fill_null_strings(values(t, text=False))
 
 
 def reject_bad_values(t: LogTables) -> DataFrame:
@@ -113,18 +122,16 @@ def reject_bad_values(t: LogTables) -> DataFrame:
 
 
 def event_day(t: LogTables) -> DataFrame:
-    v = records.objects(values(t))
-    lt = records.log_time(v)
-    return v.select("file_name", "seq", lt["day_start"].alias("date"), lt["status"].alias("status"))
+    v = records.with_time(records.objects(values(t, text=False)))
+    return v.select("file_name", "seq", F.col("lt.day_start").alias("date"), F.col("lt.status").alias("status"))
 
 
 def archive_day_query(t: LogTables, zone: str = "UTC", strict: bool = False) -> DataFrame:
-    v = records.objects(values(t))
-    lt = records.log_time(v)
-    date = archive_day(lt["instant"], zone)
+    v = records.with_time(records.objects(values(t, text=False)))
+    date = archive_day(F.col("lt.instant"), zone)
     if strict:
         date = F.when(
-            lt["status"] == "bad",
+            F.col("lt.status") == "bad",
             F.raise_error(F.concat(F.lit("invalid log time: "), records.field_text("fluentd_time"))),
         ).otherwise(date)
     return v.select("file_name", "seq", date.alias("date"))
@@ -187,7 +194,7 @@ def normalize_tones_query(t: LogTables, modern: bool = False, decomposed: bool =
 
 
 def term_variant_groups(t: LogTables) -> DataFrame:
-    imp = records.impressions(values(t), keep_bad_time=True)
+    imp = records.impressions(values(t, text=False), keep_bad_time=True)
     typed = imp.where((F.col("term_code") == "s") & (F.col("raw_term") != ""))
     per_raw = typed.groupBy("raw_term").agg(F.count(F.lit(1)).alias("n"))
     standard = per_raw.withColumn("search_term", standardize_tones(F.col("raw_term")))
@@ -200,9 +207,8 @@ def term_variant_groups(t: LogTables) -> DataFrame:
 
 
 def _timed_objects(t: LogTables) -> DataFrame:
-    v = records.objects(values(t))
-    lt = records.log_time(v)
-    return v.select("*", lt.alias("lt")).where(F.col("lt.status") == "ok")
+    v = records.with_time(records.objects(values(t, text=False)))
+    return v.where(F.col("lt.status") == "ok")
 
 
 def day_rule_mismatch(t: LogTables) -> DataFrame:
@@ -249,7 +255,7 @@ def approx_distinct_terms_daily(t: LogTables, rsd: float = 0.01) -> DataFrame:
 
 
 def daily_rollup_query(t: LogTables, files: DataFrame | None = None) -> DataFrame:
-    return daily_rollup(records.impressions(values(t, files)))
+    return daily_rollup(records.impressions(values(t, files, text=False)))
 
 
 def slot_ingest(t: LogTables, run_time: str = DEFAULT_RUN_TIME, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -351,7 +357,7 @@ TOP_K_BUCKETS = 64
 
 
 def field_profile(t: LogTables) -> DataFrame:
-    o = records.objects(values(t))
+    o = records.objects(values(t, text=False, keys=True))
     pairs = o.select(
         F.explode(F.expr("transform(keys, (k, i) -> named_struct('field', k, 'code', substring(ktypes, i + 1, 1)))"))
         .alias("p")
@@ -385,8 +391,7 @@ def validate_raw_batch(t: LogTables, strict: bool = False) -> DataFrame:
 
 
 def _validate(t: LogTables) -> DataFrame:
-    v = values(t)
-    lt = records.log_time(v)
+    v = records.with_time(values(t, text=False))
     is_obj = F.col("kind") == "object"
     region_code = records.field_code("region")
     pos_code = records.field_code("position")
@@ -403,7 +408,7 @@ def _validate(t: LogTables) -> DataFrame:
         F.count(F.when(is_obj, 1)).alias("objects"),
         F.count(F.when(F.col("kind") == "bad", 1)).alias("bad_json"),
         F.count(F.when(F.col("kind").isin("array", "scalar"), 1)).alias("not_object"),
-        F.count(F.when(is_obj & (lt["status"] == "bad"), 1)).alias("bad_time"),
+        F.count(F.when(is_obj & (F.col("lt.status") == "bad"), 1)).alias("bad_time"),
         F.count(F.when(bad_region, 1)).alias("bad_region"),
         F.count(F.when(bad_position, 1)).alias("bad_position"),
     )
@@ -414,7 +419,7 @@ def _validate(t: LogTables) -> DataFrame:
 
 
 def rejects_by_slot_day(t: LogTables) -> DataFrame:
-    r = records.rejects(values(t))
+    r = records.rejects(values(t, text=False))
     return r.groupBy(slot_date(F.col("file_name")).alias("slot_date"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"), F.countDistinct("file_name").alias("files")
     )
@@ -439,7 +444,7 @@ def archive_reconcile(t: LogTables) -> DataFrame:
         "source",
     )
     objs = (
-        records.objects(values(t, matched.select(F.col("file_name").alias("name"))))
+        records.objects(values(t, matched.select(F.col("file_name").alias("name")), text=False))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("file_objects"))
     )

@@ -174,8 +174,13 @@ SCAN_SCHEMA = T.StructType(_SCAN_FIELDS)
 _SCAN_COLUMNS = [f.name for f in _SCAN_FIELDS]
 
 
-def _parse_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Parse one chunk of one file, with an optional carried-in open value."""
+def _parse_chunk(pdf: pd.DataFrame, keep_text: bool = True, keep_keys: bool = True) -> pd.DataFrame:
+    """Parse one chunk of one file, with an optional carried-in open value.
+
+    ``keep_text`` and ``keep_keys`` drop the value text and the key lists from
+    the output when a job does not need them (an open tail always keeps its
+    text, which the next chunk needs).
+    """
     pdf = pdf.drop_duplicates("line_no").sort_values("line_no")
     file_name = pdf["file_name"].iat[0]
     chunk = int(pdf["chunk"].iat[0])
@@ -211,6 +216,10 @@ def _parse_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         keys = ktypes = fvals = ftypes = None
         if kind == "object":
             keys, ktypes, fvals, ftypes = object_details(obj)
+            if not keep_keys:
+                keys = ktypes = None
+        if not keep_text and kind is not None:
+            raw = None
         rows.append(
             (file_name, owner, seq_no, line_no, kind, raw, keys, ktypes, fvals, ftypes, kind is None, chunk)
         )
@@ -226,7 +235,12 @@ def _with_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     )
 
 
-def scan_values(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def scan_values(
+    lines: DataFrame,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    keep_text: bool = True,
+    keep_keys: bool = True,
+) -> DataFrame:
     """Every top-level JSON value and reject of every file in ``lines``.
 
     ``lines`` has ``file_name``, ``line_no`` and ``body``; rows equal in
@@ -235,11 +249,17 @@ def scan_values(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     ``kind`` ('object', 'array', 'scalar' or 'bad'), ``text`` (its exact source
     text), and for objects ``keys``/``ktypes`` (distinct top-level keys in
     first-appearance order and their type codes) and ``fvals``/``ftypes`` (the
-    eight impression fields, last value of a repeated key).
+    eight impression fields, last value of a repeated key). Without
+    ``keep_text`` or ``keep_keys`` those columns are null, which saves moving
+    them out of the Python workers.
     """
+
+    def parse(pdf):
+        return _parse_chunk(pdf, keep_text, keep_keys)
+
     chunked = _with_chunks(lines, chunk_lines)
     group_cols = ["file_name", "chunk"]
-    fresh = chunked.groupBy(*group_cols).applyInPandas(_parse_chunk, SCAN_SCHEMA).persist()
+    fresh = chunked.groupBy(*group_cols).applyInPandas(parse, SCAN_SCHEMA).persist()
 
     w = Window.partitionBy("file_name").orderBy("chunk")
     links = (
@@ -286,7 +306,7 @@ def scan_values(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
             break
         keys = needs.select("file_name", "chunk")
         redo_in = chunked.join(_maybe_broadcast(needs, n_needs), ["file_name", "chunk"])
-        redo = redo_in.groupBy(*group_cols).applyInPandas(_parse_chunk, SCAN_SCHEMA).checkpoint()
+        redo = redo_in.groupBy(*group_cols).applyInPandas(parse, SCAN_SCHEMA).checkpoint()
         redone.append((len(redone) + 1, redo, keys))
         tails = (
             tails.join(_maybe_broadcast(keys, n_needs), ["file_name", "chunk"], "left_anti")
