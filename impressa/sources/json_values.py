@@ -305,7 +305,9 @@ def scan_values(
         if n_needs == 0:
             break
         keys = needs.select("file_name", "chunk")
-        redo_in = chunked.join(_maybe_broadcast(needs, n_needs), ["file_name", "chunk"])
+        redo_in = _lines_of_chunks(lines, chunked, needs, n_needs, chunk_lines).join(
+            _maybe_broadcast(needs, n_needs), ["file_name", "chunk"]
+        )
         redo = redo_in.groupBy(*group_cols).applyInPandas(parse, SCAN_SCHEMA).checkpoint()
         redone.append((len(redone) + 1, redo, keys))
         tails = (
@@ -376,6 +378,25 @@ def scan_values(
 
 
 BROADCAST_ROWS = 200_000
+PUSHDOWN_CHUNKS = 256
+
+
+def _lines_of_chunks(lines: DataFrame, chunked: DataFrame, needs: DataFrame, n: int, chunk_lines: int) -> DataFrame:
+    """Lines of the chunks in ``needs``.
+
+    For a few chunks the file names and line-number ranges become a filter the
+    Parquet scan can use to skip row groups, instead of reading every line again.
+    """
+    if n > PUSHDOWN_CHUNKS:
+        return chunked
+    cond = None
+    for row in needs.select("file_name", "chunk").collect():
+        lo = row["chunk"] * chunk_lines
+        one = (F.col("file_name") == row["file_name"]) & (F.col("line_no") >= lo) & (
+            F.col("line_no") < lo + chunk_lines
+        )
+        cond = one if cond is None else cond | one
+    return _with_chunks(lines.where(cond), chunk_lines)
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
