@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected results of some jobs, stated as SQL (DuckDB dialect).
 
 Each ``sql/<job>.sql`` file computes a job's result directly from the tables,
 registered as views under their names. The tests run both and compare them.

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a tables folder and normalise rows for comparison."""
+"""Run expected SQL in DuckDB over a tables folder and normalise rows for comparison."""
 
 from __future__ import annotations
 
