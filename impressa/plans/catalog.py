@@ -192,3 +192,7 @@ def scan_json_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_json_inferred(spark: SparkSession, root: str) -> DataFrame:
     return reports.scan_json_inferred(_t(spark, root))
+
+
+def union_files(spark: SparkSession, root: str) -> DataFrame:
+    return reports.union_files(_t(spark, root))

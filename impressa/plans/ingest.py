@@ -154,7 +154,9 @@ class IngestJob:
         values = scan_values(self.lines_for(files), self.chunk_lines, keep_keys=False).persist()
         self.last_values = values
         rollup = daily_rollup(records.impressions(values)).persist()
-        has_rows = not rollup.isEmpty()
+        counts = batch_counts(n_files, values, rollup)
+        totals = counts.first()
+        has_rows = totals["impressions"] > 0
 
         # 2 and 3: partial rollup, then the touched days of the serving table.
         if has_rows and not self.serving.is_committed(batch_id):
@@ -167,10 +169,8 @@ class IngestJob:
             self._stop("partial", stop_after)
         self._stop("serving", stop_after)
 
-        rejects = records.rejects(values)
-        if not rejects.isEmpty():
-            rejects.write.mode("overwrite").parquet(f"{self.rejects_path}/batch_id={batch_id}")
-        counts = batch_counts(n_files, values, rollup)
+        if totals["rejects"] > 0:
+            records.rejects(values).write.mode("overwrite").parquet(f"{self.rejects_path}/batch_id={batch_id}")
         counts.write.mode("overwrite").parquet(f"{self.counts_path}/batch_id={batch_id}")
 
         # 4: archive each file of the batch that is not archived yet.

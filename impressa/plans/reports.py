@@ -94,6 +94,22 @@ def scan_json_inferred(t: LogTables) -> DataFrame:
     return parsed.select("file_name", "seq", "record.*")
 
 
+def union_files(t: LogTables) -> DataFrame:
+    """UNION ALL of every landing file's records, repeats kept.
+
+    Files may carry different field sets; one multi-file read with one schema
+    inferred over all records gives the union by name, a field a file lacks
+    being null. ``source`` is the file's stem.
+    """
+    objs = records.objects(values(t, log_files_of(t))).select("file_name", "seq", "text")
+    parsed, _ = inferred_objects(objs)
+    return parsed.select(source_stem(F.col("file_name")).alias("source"), "seq", "record.*")
+
+
+def log_files_of(t: LogTables) -> DataFrame:
+    return t.landing_files.where(is_log_name(F.col("name"))).select("name")
+
+
 # ------------------------------------------------------- record operators
 
 
