@@ -281,7 +281,9 @@ def scan_values(
 
     carry_cols = ["c_owner", "c_lseq", "c_line", "c_text"]
     checkpoint_root(chunked.sparkSession)
-    tails = tails_of(fresh).checkpoint()
+    # Round 0 reads the persisted parse; later rounds checkpoint their small
+    # state so the plan does not grow with the number of rounds.
+    tails = tails_of(fresh).persist()
     used = tails.limit(0)
     redone = []  # (round, values parsed again, keys of the chunks parsed again)
     while not tails.isEmpty() or redone:
