@@ -4,11 +4,11 @@ Log records carry ``fluentd_time`` as text like ``2024-08-30 08:40:01 +0700``.
 Two day rules exist side by side:
 
 * the rollup's *event day*: midnight of the written date in the record's own
-  offset, as an instant (``event_day``);
+  offset, as an instant (``day_start`` of :func:`with_log_time`);
 * the archive's *archive day*: the zoneless midnight of the calendar day on
-  which the instant falls in a chosen zone, UTC by default (``archive_day``).
+  which the instant falls in a chosen zone, UTC by default (:func:`archive_day`).
 
-Everything here is plain arithmetic on epoch seconds, so results do not depend
+Conversions are plain arithmetic on epoch seconds, so results do not depend
 on the session time zone.
 """
 
@@ -34,59 +34,6 @@ def _item(arr: Column, i: int) -> Column:
     return F.try_element_at(arr, F.lit(i))
 
 
-def parse_log_time(text: Column, is_string: Column | None = None) -> Column:
-    """Parse a log time into a struct.
-
-    Fields: ``status`` ('ok', 'missing' or 'bad'), ``written_date`` (DATE),
-    ``day_start`` (midnight of the written date in the written offset, as an
-    instant) and ``instant`` (the full time as an instant). ``is_string`` tells
-    whether the JSON value was a string; a non-string value is bad.
-
-    One regular-expression match checks the shape; the parts then come from
-    plain splits and the calendar check from ``last_day``, which keeps the
-    expression cheap even when the optimizer evaluates it more than once.
-    """
-    if is_string is None:
-        is_string = F.lit(True)
-    matched = F.regexp_like(text, F.lit(LOG_TIME_PATTERN))
-    parts = F.split(text, " ")
-    ymd = F.split(_item(parts, 1), "-")
-    hms = F.split(_item(parts, 2), ":")
-    off = F.translate(_item(parts, 3), ":", "")
-    y, mo, d = (_item(ymd, i).cast("int") for i in (1, 2, 3))
-    h, mi, s = (_item(hms, i).cast("int") for i in (1, 2, 3))
-    off_h = F.when(off == "Z", F.lit(0)).otherwise(F.substring(off, 2, 2).cast("int"))
-    off_m = F.when(off == "Z", F.lit(0)).otherwise(F.substring(off, 4, 2).cast("int"))
-    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_seconds = sign * (off_h * 3600 + off_m * 60)
-    month_ok = mo.between(1, 12)
-    first_of_month = F.make_date(y, F.when(month_ok, mo).otherwise(F.lit(1)), F.lit(1))
-    valid = (
-        matched
-        & month_ok
-        & d.between(1, F.dayofmonth(F.last_day(first_of_month)))
-        & (h <= 23)
-        & (mi <= 59)
-        & (s <= 59)
-        & (off_h <= 23)
-        & (off_m <= 59)
-    )
-    missing = text.isNull() | (is_string & (text == ""))
-    status = (
-        F.when(missing, F.lit("missing"))
-        .when(is_string & valid, F.lit("ok"))
-        .otherwise(F.lit("bad"))
-    )
-    ok = status == "ok"
-    day_seconds = (F.unix_date(first_of_month).cast("long") + d - 1) * _DAY_SECONDS
-    return F.struct(
-        status.alias("status"),
-        F.when(ok, F.date_add(first_of_month, d - 1)).alias("written_date"),
-        F.when(ok, F.timestamp_seconds(day_seconds - off_seconds)).alias("day_start"),
-        F.when(ok, F.timestamp_seconds(day_seconds + h * 3600 + mi * 60 + s - off_seconds)).alias("instant"),
-    )
-
-
 def local_date(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """Calendar date on which an instant falls in ``zone``."""
     shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
@@ -129,7 +76,13 @@ def ntz_to_instant(local: Column, zone: str = LOCAL_ZONE) -> Column:
 
 
 def with_log_time(df: DataFrame, text: Column, is_string: Column | None = None, name: str = "lt") -> DataFrame:
-    """Add the :func:`parse_log_time` struct as column ``name``, computed in stages.
+    """Add the parsed log time of ``text`` as struct column ``name``.
+
+    Struct fields: ``status`` ('ok', 'missing' or 'bad'), ``written_date``
+    (DATE), ``day_start`` (midnight of the written date in the written offset,
+    as an instant) and ``instant`` (the full time as an instant). Absent, null
+    or '' is missing; ``is_string`` tells whether the JSON value was a string,
+    and any other value is bad.
 
     The parts, the validity and the status are separate projections, so each
     is evaluated once per row; a single nested expression would be re-evaluated
