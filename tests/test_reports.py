@@ -256,3 +256,18 @@ def test_archive_reconcile_and_tracks(spark, root):
     for d, (est, n) in tracks.items():
         assert n == imps[d]
         assert abs(est - len(exact[d])) <= 0.05 * len(exact[d])
+
+
+def test_approx_distinct_terms_within_five_percent(spark, root):
+    got = {r.event_date: r.terms_est for r in catalog.approx_distinct_terms_daily(spark, root).collect()}
+    exact = {}
+    for f, _, kind, _, obj in bf.values(root):
+        if kind != "object":
+            continue
+        status, written, _, _ = bf.log_time(obj)
+        term = obj.get("search_term")
+        if status == "ok" and isinstance(term, str) and term != "":
+            exact.setdefault(written, set()).add(bf.standardize(term))
+    assert set(got) == set(exact)
+    for d, est in got.items():
+        assert abs(est - len(exact[d])) <= 0.05 * len(exact[d])
