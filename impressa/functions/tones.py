@@ -89,6 +89,13 @@ _UDFS = {}
 
 def standardize_tones(term: Column, modern: bool = False, decomposed: bool = False) -> Column:
     """Column function: standard tone placement (a vectorised pandas UDF)."""
+    from pyspark.sql import SparkSession
+
+    from impressa.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     key = (modern, decomposed)
     if key not in _UDFS:
         _UDFS[key] = F.pandas_udf(_series_fn(modern, decomposed), "string")

@@ -58,6 +58,9 @@ def nonblank(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its kind and, for objects, the impression fields."""
+    from impressa.session import ship_package
+
+    ship_package(lines.sparkSession)
     lines = lines.dropDuplicates(["file_name", "line_no"])
     c = nonblank(lines).select("file_name", "line_no", _classify("body").alias("c"))
     return c.select("file_name", "line_no", "c.kind", "c.fvals", "c.ftypes")

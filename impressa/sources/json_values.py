@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressa.session import checkpoint_root
+from impressa.session import checkpoint_root, ship_package
 
 DEFAULT_CHUNK_LINES = 4096
 
@@ -257,6 +257,7 @@ def scan_values(
     def parse(pdf):
         return _parse_chunk(pdf, keep_text, keep_keys)
 
+    ship_package(lines.sparkSession)
     chunked = _with_chunks(lines, chunk_lines)
     group_cols = ["file_name", "chunk"]
     fresh = chunked.groupBy(*group_cols).applyInPandas(parse, SCAN_SCHEMA).persist()
