@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import language_id, packing, secret_scan, token_files
+from . import html_extraction, language_id, packing, secret_scan, token_files, warc
 from .common import id_bucket, read_table
 
 
@@ -54,3 +54,17 @@ def pack(docs: DataFrame) -> DataFrame:
     pieces = packing.cut(docs, tokenizer, end_id=0)
     described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.place(described, expected=docs.count())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC files, read the files back, and describe each page's record."""
+    path = scratch_path(spark, "archives")
+    warc.write(read_table(spark, folder, "pages"), path)
+    return warc.read(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    pages = read_table(spark, folder, "pages")
+    model = html_extraction.train(pages)
+    return html_extraction.extract(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
