@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import html_extraction, language_id, packing, secret_scan, token_files, warc
+from . import html_extraction, language_id, packing, secret_scan, token_files, toxicity, warc
 from .common import id_bucket, read_table
 
 
@@ -68,3 +68,16 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     model = html_extraction.train(pages)
     return html_extraction.extract(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones.
+
+    Documents in the last third (by the checksum of their id) are held out.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = id_bucket("doc_id", 3) == 1
+    learned = docs.where(~held_out)
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(learned.join(labels, "doc_id"), language_id.train(learned))
+    return toxicity.classify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
