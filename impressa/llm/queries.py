@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import html_extraction, language_id, packing, secret_scan, token_files, toxicity, warc
+from . import html_extraction, language_id, packing, secret_scan, token_files, toxicity, vector_search, warc
 from .common import id_bucket, read_table
 
 
@@ -81,3 +81,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.train(learned.join(labels, "doc_id"), language_id.train(learned))
     return toxicity.classify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
