@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import html_extraction, language_id, packing, secret_scan, token_files, toxicity, vector_search, warc
+from . import html_extraction, language_id, packing, secret_scan, similar_texts, token_files, toxicity, vector_search, warc
 from .common import id_bucket, read_table
 
 
@@ -87,3 +87,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    found = similar_texts.link_similar(read_table(spark, folder, "documents"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
