@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import html_extraction, language_id, packing, secret_scan, similar_texts, token_files, toxicity, vector_search, warc
+from . import decontamination, html_extraction, language_id, packing, secret_scan, similar_texts, token_files, toxicity, vector_search, warc
 from .common import id_bucket, read_table
 
 
@@ -93,3 +93,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     found = similar_texts.link_similar(read_table(spark, folder, "documents"), words=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and which."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
