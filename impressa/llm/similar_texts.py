@@ -14,7 +14,8 @@ sets from below and drops nearly all other pairs before sets are read.
 
 Counts of shingles are kept in a table of fixed size, so an entry may count
 several shingles together. That only changes the order, which is the same for
-all texts; results are exact but for collisions of 64-bit hashes.
+all texts; results are exact but for
+collisions of hashes, of 64 bits in the index and 40 between two sets.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from .graph import components
 
 _SKETCH_BITS = 22
 _BLOCKS = 16
-_BITMAP_BITS = 512
+_BITMAP_BITS = 1024
+_SHORT = 5
 
 
 class _WordHashes(dict):
@@ -105,22 +107,30 @@ def count_sketch(rows: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.n
 
 
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``set_id`` (equal for equal sets), ``n``, and what the join needs of each set."""
+    """``doc_id``, ``set_id`` (equal for equal sets), ``n``, and what the join needs of each set.
+
+    Of equal sets that a task meets, only the first carries its ``prefix``.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(count_sketch(docs.select("text"), lambda batch: (shingles(t, words) for t in batch["text"])))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = counts.value
+        seen, posted = counts.value, set()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 found = []
                 part = batch.iloc[at : at + 1000]
                 for text in part["text"]:
                     codes = shingles(text, words)
+                    own = set_id(codes)
                     common = seen[codes >> np.uint64(64 - _SKETCH_BITS)]
                     first = len(codes) - -(-percent * len(codes) // 100) + 1 if len(codes) else 0
                     prefix = codes[np.lexsort((codes, common))[:first]]
                     parity = np.bincount(codes & np.uint64(_BITMAP_BITS - 1), minlength=_BITMAP_BITS) & 1
-                    found.append((set_id(codes), len(codes), float(np.log1p(common).mean()) if len(codes) else 0.0, np.packbits(parity.astype(np.uint8)).view(np.int64), prefix.view(np.int64)))
+                    if own in posted:
+                        prefix = prefix[:0]
+                    elif len(posted) < 1_000_000:
+                        posted.add(own)
+                    found.append((own, len(codes), float(np.log1p(common).mean()) if len(codes) else 0.0, np.packbits(parity.astype(np.uint8)).view(np.int64), prefix.view(np.int64)))
                 frame = pd.DataFrame(found, columns=["set_id", "n", "typical", "bitmap", "prefix"])
                 frame.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())
                 yield frame
@@ -128,6 +138,21 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rows, "doc_id long, set_id long, n long, typical double, bitmap array<long>, prefix array<long>")
 
 
+def _short(codes: np.ndarray) -> bytes:
+    """The last five bytes of each hash: enough to tell the shingles of two sets apart, in less room."""
+    return codes.view(np.uint8).reshape(-1, 8)[:, :_SHORT].tobytes()
+
+
+def _common(a: bytes, b: bytes) -> int:
+    """How many hashes two shortened sets share."""
+    wide = []
+    for codes in (a, b):
+        full = np.zeros((len(codes) // _SHORT, 8), dtype=np.uint8)
+        full[:, :_SHORT] = np.frombuffer(codes, dtype=np.uint8).reshape(-1, _SHORT)
+        wide.append(full.view(np.uint64).ravel())
+    return len(np.intersect1d(*wide, assume_unique=True))
+
+
 def set_id(codes: np.ndarray) -> int:
     """A 64-bit fingerprint of a set."""
     return xxhash.xxh64_intdigest(codes.tobytes()) - (1 << 63)
@@ -143,20 +168,20 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     the document stands alone.
     """
     described = stored(describe(docs, words, percent), "text-sets")
-    sets = stored(described.where("n > 0").dropDuplicates(["set_id"]).drop("doc_id"), "sets")
-    facts = sets.select("set_id", "n", "bitmap")
+    facts = described.where("n > 0").select("set_id", "n", "bitmap").dropDuplicates(["set_id"])
     # Classes of about equal size: similar sets lie in the same or in neighbouring ones.
     size_block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
-    posts = sets.select("set_id", "n", "typical", F.posexplode("prefix").alias("place", "shingle"))
+    posts = described.select("set_id", "n", "typical", F.posexplode("prefix").alias("place", "shingle"))
     met = posts.groupBy("shingle").agg(F.max(F.struct("typical", "set_id")).alias("top"), F.count("*").alias("members")).where("members > 1")
     lists = stored(met.select("shingle", F.col("top.set_id").alias("head")), "index-lists")
+    posts = stored(posts.drop("typical").join(lists, "shingle"), "shared-posts")
 
-    held = posts.select("shingle", "set_id").join(lists, "shingle").where("set_id != head")
-    links = _verified(docs, described, facts, held.select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct(), words, percent)
+    held = posts.where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
+    links = _verified(docs, described, _closest(_possible(held, facts, percent)), words, percent)
     found = components(links)
 
     # What is left: members of one list that no link has joined so far.
-    rest = posts.join(lists.select("shingle"), "shingle").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
+    rest = posts.join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
     rest = rest.select("shingle", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component"), size_block.alias("block"))
     apart = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     rest = stored(rest.join(stored(apart.select("shingle"), "open-lists"), "shingle", "left_semi"), "open-posts")
@@ -170,7 +195,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         & (overlap * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
     )
     same_list = a.join(b, [a["shingle"] == b["shingle"], a["block"] == b["block"], possible])
-    more = _verified(docs, described, facts, same_list.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct(), words, percent)
+    left = same_list.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    more = _verified(docs, described, _possible(left, facts, percent), words, percent)
     found = components(links.union(more))
 
     grouped = described.select("doc_id", "set_id", "n").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
@@ -179,13 +205,24 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     return grouped.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
 
 
-def _verified(docs: DataFrame, described: DataFrame, facts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs of set ids (``a``, ``b``) whose sets are similar enough."""
+def _possible(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of set ids (``a``, ``b``) that sizes and bitmaps allow, with the ``differing`` bits."""
     a, b = (facts.select(F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bitmap").alias(f"bitmap_{s}")) for s in "ab")
-    differing = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    bits = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     total = F.col("n_a") + F.col("n_b")
-    near = pairs.join(a, "a").join(b, "b").where((total - differing) * (100 + percent) >= total * percent * 2)
-    near = stored(near.select("a", "b"), "near-pairs")
+    compared = pairs.join(a, "a").join(b, "b").select("a", "b", bits.alias("differing"), total.alias("total"))
+    return compared.where((F.col("total") - F.col("differing")) * (100 + percent) >= F.col("total") * percent * 2).select("a", "b", "differing")
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each ``a`` the ``b`` with the fewest differing bits; other pairs are met again if this one doesn't join them."""
+    best = pairs.groupBy("a").agg(F.min(F.struct("differing", "b")).alias("best"))
+    return best.select("a", F.col("best.b").alias("b"))
+
+
+def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs of set ids (``a``, ``b``) whose sets are similar enough."""
+    near = stored(pairs.select("a", "b"), "near-pairs")
 
     # The sets of these pairs, made again from the texts; the sketch only spares most other texts the work.
     needed = stored(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct(), "needed")
@@ -198,15 +235,15 @@ def _verified(docs: DataFrame, described: DataFrame, facts: DataFrame, pairs: Da
             chosen = batch["text"][wanted.value[ids(batch["doc_id"]) >> np.uint64(64 - _SKETCH_BITS)]].tolist()
             for at in range(0, len(chosen), 500):
                 found = [shingles(t, words) for t in chosen[at : at + 500]]
-                yield pd.DataFrame({"set_id": [set_id(c) for c in found], "codes": [c.tobytes() for c in found]})
+                yield pd.DataFrame({"set_id": [set_id(c) for c in found], "codes": [_short(c) for c in found]})
 
     codes = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(read, "set_id long, codes binary")
-    codes = stored(codes.join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), "codes")
+    codes = codes.dropDuplicates(["set_id"])
 
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
+        return pd.Series([_common(x, y) for x, y in zip(a, b)], dtype="int64")
 
     full = near.join(codes.select(F.col("set_id").alias("a"), F.col("codes").alias("codes_a")), "a").join(codes.select(F.col("set_id").alias("b"), F.col("codes").alias("codes_b")), "b")
-    sizes = full.select("a", "b", common("codes_a", "codes_b").alias("common"), ((F.length("codes_a") + F.length("codes_b")) / 8).cast("long").alias("total"))
+    sizes = full.select("a", "b", common("codes_a", "codes_b").alias("common"), ((F.length("codes_a") + F.length("codes_b")) / _SHORT).cast("long").alias("total"))
     return stored(sizes.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"), "similar-pairs")
