@@ -24,7 +24,7 @@ LOCAL_ZONE = "+07:00"
 # digits; offset +HHMM, -HHMM, +HH:MM or Z.
 LOG_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) "
-    r"(Z|[+-][0-9]{4}|[+][0-9]{2}:[0-9]{2})$"
+    r"(Z|[+-][0-9]{4}|[+][0-9]{2}:[0-9]{2})\z"
 )
 
 _DAY_SECONDS = 86400

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def whole_number(text: Column, code: Column, target: str = "int", trim_spaces: bool = True) -> Column:

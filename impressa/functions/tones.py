@@ -30,8 +30,8 @@ roll up on raw terms first, standardise the few distinct terms, then merge.
 from __future__ import annotations
 
 import functools
-import re
 import unicodedata
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column
@@ -42,32 +42,72 @@ TONES = "\u0300\u0301\u0303\u0309\u0323"
 # Shape marks: circumflex, breve, horn.
 SHAPES = "\u0302\u0306\u031b"
 
-_T = f"([{TONES}])"
-_FLAGS = re.IGNORECASE
-
-# Rules 1 to 6, shared by both styles: (pattern, replacement).
-_SHARED_RULES = (
-    (re.compile(f"{_T}([aeiouy{SHAPES}]+)", _FLAGS), r"\2\1"),
-    (re.compile(f"(?<=[{SHAPES}])(.){_T}", _FLAGS), r"\2\1"),
-    (re.compile(f"(?<=[ae])([iouy]){_T}", _FLAGS), r"\2\1"),
-    (re.compile(f"(?<=[oy])([iuy]){_T}", _FLAGS), r"\2\1"),
-    (re.compile(f"(?<!q)(u)([aeiou]){_T}", _FLAGS), r"\1\3\2"),
-    (re.compile(f"(?<!g)(i)([aeiouy]){_T}", _FLAGS), r"\1\3\2"),
+
+@dataclass(frozen=True)
+class Hop:
+    """A tone moves before the character it follows, depending on what stands before that."""
+
+    after: str  # the character before has to be one of these
+    over: str = ""  # the characters that a tone moves over; any if empty
+    unless: str = ""  # what may not stand before both
+    word_end: bool = False  # only where no letter, digit or underscore follows
+
+
+# Rules 2 to 7; the last one makes the traditional style.
+HOPS = (
+    Hop(after=SHAPES),
+    Hop(after="ae", over="iouy"),
+    Hop(after="oy", over="iuy"),
+    Hop(after="u", over="aeiou", unless="q"),
+    Hop(after="i", over="aeiouy", unless="g"),
+    Hop(after="ou", over="aeoy", unless="q", word_end=True),
 )
-# Rule 7, traditional style only.
-_TRADITIONAL_RULE = (re.compile(f"(?<!q)([ou])([aeoy]){_T}(?!\\w)", _FLAGS), r"\1\3\2")
+
+
+def _plain(letters: list[str]) -> list[str]:
+    """The letters in lower case, each on its own."""
+    return [c.upper().lower() for c in letters]
+
+
+def _behind_vowels(letters: list[str]) -> list[str]:
+    """Rule 1: let every tone stand behind the vowels and shape marks that follow it."""
+    moved, waiting = [], []
+    for letter, plain in zip(letters, _plain(letters)):
+        if waiting and not (plain in SHAPES or plain in tuple("aeiouy")):
+            moved += waiting
+            waiting = []
+        if letter in TONES:
+            waiting = [letter]
+        else:
+            moved.append(letter)
+    return moved + waiting
+
+
+def _hopped(letters: list[str], hop: Hop) -> list[str]:
+    """Move each tone that the rule applies to; all conditions look at the text before the rule."""
+    plain, moved, free = _plain(letters), letters[:], 0
+    for at in [i for i, c in enumerate(letters) if c in TONES and i > 1]:
+        follows = letters[at + 1] if at + 1 < len(letters) else ""
+        if (
+            at - 1 >= free
+            and plain[at - 2] in tuple(hop.after)
+            and (not hop.over or plain[at - 1] in tuple(hop.over))
+            and not (hop.unless and at > 2 and plain[at - 3] == hop.unless)
+            and not (hop.word_end and (follows.isalnum() or follows == "_"))
+        ):
+            moved[at - 1], moved[at] = letters[at], letters[at - 1]
+            free = at + 1
+    return moved
 
 
 def standardize(text: str | None, modern: bool = False, decomposed: bool = False) -> str | None:
     """Move tone marks to the standard position in one string."""
-    if text is None or text == "":
+    if not text:
         return text
-    out = unicodedata.normalize("NFD", text)
-    for pattern, repl in _SHARED_RULES:
-        out = pattern.sub(repl, out)
-    if not modern:
-        out = _TRADITIONAL_RULE[0].sub(_TRADITIONAL_RULE[1], out)
-    return unicodedata.normalize("NFD" if decomposed else "NFC", out)
+    letters = _behind_vowels([*unicodedata.normalize("NFD", text)])
+    for hop in HOPS[:-1] if modern else HOPS:
+        letters = _hopped(letters, hop)
+    return unicodedata.normalize("NFD" if decomposed else "NFC", "".join(letters))
 
 
 @functools.lru_cache(maxsize=65536)

@@ -31,7 +31,7 @@ from impressa.operators import records
 from impressa.operators.rollup import daily_rollup
 from impressa.session import checkpoint_root
 from impressa.sinks.archive import ArchiveStore, archive_records
-from impressa.sinks.files import child_names, path_exists
+from impressa.sinks.files import child_names, is_written, path_exists
 from impressa.sinks.serving import ServingStore
 from impressa.sources.json_values import DEFAULT_CHUNK_LINES, scan_values
 
@@ -104,11 +104,16 @@ class IngestJob:
         finished = self.archive.sources().unionByName(self.done_sources())
         return log_files(self.landing_files).join(finished, "source", "left_anti")
 
+    def _finished(self, folder: str) -> list[str]:
+        """Batches whose rows under ``folder`` were written to the end."""
+        names = [n for n in child_names(self.spark, folder) if n.startswith("batch_id=")]
+        return [n.split("=", 1)[1] for n in names if is_written(self.spark, f"{folder}/{n}")]
+
     def batch_ids(self) -> list[str]:
-        return [n.split("=", 1)[1] for n in child_names(self.spark, self.manifests) if n.startswith("batch_id=")]
+        return self._finished(self.manifests)
 
     def unfinished(self) -> list[str]:
-        done = {n.split("=", 1)[1] for n in child_names(self.spark, self.done_path) if n.startswith("batch_id=")}
+        done = set(self._finished(self.done_path))
         return [b for b in self.batch_ids() if b not in done]
 
     def manifest(self, batch_id: str) -> DataFrame:
@@ -163,7 +168,7 @@ class IngestJob:
             self.serving.adopt()
             days = self.serving.write_partial(batch_id, rollup)
             self._stop("partial", stop_after)
-            self.serving.refresh_days(days)
+            self.serving.refresh_days(days, batch_id)
             self.serving.commit(batch_id)
         else:
             self._stop("partial", stop_after)

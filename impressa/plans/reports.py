@@ -81,7 +81,13 @@ def inferred_objects(objs: DataFrame) -> tuple[DataFrame, str]:
     Inference is one distributed aggregate (``schema_of_variant_agg``); parsing
     uses ``from_json`` with that schema, so a repeated key keeps its last value.
     """
-    schema = objs.select(F.expr("schema_of_variant_agg(try_parse_json(text))")).first()[0]
+    conf, repeated = objs.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(repeated)
+    conf.set(repeated, "true")  # else an object that repeats a key would add none of its fields
+    try:
+        schema = objs.select(F.expr("schema_of_variant_agg(try_parse_json(text))")).first()[0]
+    finally:
+        conf.set(repeated, before)
     if not schema or not schema.startswith("OBJECT<") or schema == "OBJECT<>":
         return objs.select("*", F.lit(None).alias("record")), "STRUCT<>"
     ddl = _struct_ddl(schema)

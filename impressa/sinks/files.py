@@ -16,6 +16,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` was finished; one that stopped leaves the folder without its mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, p = _fs_path(spark, path)

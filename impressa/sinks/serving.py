@@ -10,7 +10,7 @@ Layout under the store's folder::
 The merge rule (greatest depth, summed counts) adds counts, so applying a batch
 twice would double count. Instead each batch's rollup is stored once under its
 id (a rerun overwrites it with the same rows), and the serving rows of the days
-the batch touches are recomputed from ``base`` and all partials of those days,
+the batch touches are recomputed from ``base`` and the committed partials of those days,
 then written with dynamic partition overwrite. Days the batch does not touch
 are not rewritten, no step overwrites what it reads, and any step can be
 repeated after a failure. A null ``max_position`` becomes 0 only in the
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from impressa.functions.logtime import LOCAL_ZONE
 from impressa.operators.rollup import serving_rows, with_day
 from impressa.schema import ROLLUP_COLUMNS, ROLLUP_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
-from impressa.sinks.files import path_exists
+from impressa.sinks.files import is_written, path_exists
 
 
 def day_filter(days: list) -> F.Column:
@@ -83,7 +83,7 @@ class ServingStore:
         Earlier loads may have left a key twice; after adoption every key is
         one row. Runs only when no base exists yet.
         """
-        if path_exists(self.spark, self.base_path):
+        if is_written(self.spark, self.base_path):
             return
         if rows is None:
             self.create()
@@ -113,21 +113,21 @@ class ServingStore:
 
     def partial_days(self, batch_id: str) -> list:
         target = f"{self.partials_path}/batch_id={batch_id}"
-        if not path_exists(self.spark, target):
+        if not is_written(self.spark, target):
             return []
         days = self.spark.read.schema(with_day_schema()).parquet(target).select("day").distinct()
         return [r[0] for r in days.collect()]
 
-    def refresh_days(self, days: list) -> None:
-        """Recompute the serving rows of ``days`` from the base and all partials."""
+    def refresh_days(self, days: list, batch_id: str) -> None:
+        """Recompute the serving rows of ``days`` from the base, the committed partials and that of ``batch_id``."""
         if not days:
             return
         cond = day_filter(days)
         parts = [self._base().where(cond).select(*ROLLUP_COLUMNS)]
         if path_exists(self.spark, self.partials_path):
-            partials = self.spark.read.schema(with_day_schema()).option("basePath", self.partials_path).parquet(
-                self.partials_path
-            )
+            counted = self.committed_ids().union(self.spark.createDataFrame([(batch_id,)], "batch_id string")).distinct()
+            schema = with_day_schema().add("batch_id", "string")
+            partials = self.spark.read.schema(schema).parquet(self.partials_path).join(counted, "batch_id", "left_semi")
             parts.append(partials.where(cond).select(*ROLLUP_COLUMNS))
         merged = serving_rows(reduce(DataFrame.unionByName, parts), self.zone)
         self._write_days(merged, days)
@@ -155,7 +155,7 @@ class ServingStore:
         if self.is_committed(batch_id):
             return False
         days = self.write_partial(batch_id, rollup)
-        self.refresh_days(days)
+        self.refresh_days(days, batch_id)
         self.commit(batch_id)
         return True
 

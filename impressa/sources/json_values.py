@@ -58,7 +58,35 @@ class _FloatText(float):
         return value
 
 
-_DECODER = json.JSONDecoder(parse_float=_FloatText)
+class _IntText(int):
+    """A parsed JSON integer that remembers how it was written."""
+
+
+def _integer(text: str) -> int:
+    """Most integers as they are; ``-0`` and very long ones, which Python refuses to convert, keep their text."""
+    if text != "-0" and len(text) < 4000:
+        return int(text)
+    value = _IntText(0)
+    value.text = text
+    return value
+
+
+class _NotJson(ValueError):
+    """``NaN`` or ``Infinity``, which Python's decoder takes but JSON lacks."""
+
+
+def _no_constant(name: str):
+    raise _NotJson(name)
+
+
+_DECODER = json.JSONDecoder(parse_float=_FloatText, parse_int=_integer, parse_constant=_no_constant)
+
+
+def _whole_characters(text: str) -> str:
+    """The text with halves of surrogate pairs, which UTF-8 can't hold, replaced by U+FFFD."""
+    if text.isascii():
+        return text
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 # One-letter JSON type codes: 'n' null, 's' string, 'i' integer, 'f' other
@@ -68,6 +96,7 @@ _CODES = {
     bool: "b",
     str: "s",
     int: "i",
+    _IntText: "i",
     float: "f",
     _FloatText: "f",
     dict: "o",
@@ -84,16 +113,16 @@ def json_text(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, str):
-        return value
+        return _whole_characters(value)
     if value is True:
         return "true"
     if value is False:
         return "false"
-    if isinstance(value, _FloatText):
+    if isinstance(value, (_FloatText, _IntText)):
         return value.text
     if isinstance(value, int):
         return str(value)
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return _whole_characters(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def split_values(text: str, open_end: bool):
@@ -118,8 +147,9 @@ def split_values(text: str, open_end: bool):
             yield pos, "bad", text[pos:line_end], None
             pos = _WS.match(text, line_end).end()
             continue
-        except RecursionError:
-            line_end = text.find("\n", pos)
+        except (RecursionError, _NotJson) as err:
+            at = text.find(str(err), pos) if isinstance(err, _NotJson) else pos
+            line_end = text.find("\n", at)
             if line_end < 0:
                 line_end = n
             yield pos, "bad", text[pos:line_end], None
@@ -141,7 +171,7 @@ _ABSENT = object()
 def object_details(obj: dict):
     """Keys in first-appearance order with type codes, and the impression fields."""
     codes = _CODES
-    keys = list(obj)
+    keys = [_whole_characters(k) for k in obj]
     ktypes = "".join([codes[type(v)] for v in obj.values()])
     fvals = []
     ftypes = []
@@ -151,7 +181,7 @@ def object_details(obj: dict):
             fvals.append(None)
             ftypes.append("-")
         else:
-            fvals.append(value if type(value) is str else json_text(value))
+            fvals.append(json_text(value))
             ftypes.append(codes[type(value)])
     return keys, ktypes, fvals, "".join(ftypes)
 

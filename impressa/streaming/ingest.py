@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from impressa.functions.logtime import LOCAL_ZONE, local_date
 from impressa.operators import records
 from impressa.plans.ingest import IngestJob, StopAfterStep, log_files
-from impressa.sinks.files import path_exists
+from impressa.sinks.files import is_written, path_exists
 from impressa.sources.json_values import DEFAULT_CHUNK_LINES, scan_values
 
 LISTING_SCHEMA = "file_id long, path string, name string, size_bytes long, modified_at timestamp"
@@ -82,7 +82,7 @@ class StreamingIngest:
         job = self.job
         batch_id = self._batch_id(micro_batch)
         manifest = f"{job.manifests}/batch_id={batch_id}"
-        if not path_exists(self.spark, manifest):
+        if not is_written(self.spark, manifest):
             finished = job.archive.sources().unionByName(job.done_sources())
             files = log_files(entries).join(finished, "source", "left_anti").dropDuplicates(["source"])
             files.select("file_id", "name", "source").write.mode("overwrite").parquet(manifest)
