@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -56,30 +57,26 @@ class _Items:
 
         Only passages with at least two different weighty words have a row.
         """
-        get = self.terms.get
-        rows, columns, places, count = [], [], [], 0
-        for k, words in enumerate(texts):
-            found = np.array([get(w, -1) for w in words], dtype=np.int64)
-            at = np.flatnonzero(found >= 0)
-            at = at[self.weights[found[at]] > 0]
-            if len(at) < 2:
-                continue
-            terms, block = found[at], at // STRIDE
-            keys = np.concatenate([block, np.maximum(block - 1, 0)]) * len(self.terms) + np.tile(terms, 2)
-            keys, tf = np.unique(keys, return_counts=True)
-            passage, term = np.divmod(keys, len(self.terms))
-            starts, row, size = np.unique(passage, return_inverse=True, return_counts=True)
-            kept = size[row] > 1
-            starts = starts[size > 1]
-            row = np.unique(row[kept], return_inverse=True)[1]
-            rows.append((row + count, tf[kept]))
-            columns.append(term[kept])
-            places += [(k, int(s) * STRIDE) for s in starts]
-            count += len(starts)
-        if not count:
-            return np.zeros(0, int), np.zeros(0, int), np.zeros(0), []
-        row, column = np.concatenate([r for r, _ in rows]), np.concatenate(columns)
-        value = np.concatenate([t for _, t in rows]) * self.weights[column]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        found = np.fromiter(map(self.terms.get, chain.from_iterable(texts), repeat(-1)), np.int64, int(sizes.sum()))
+        at = np.flatnonzero(found >= 0)
+        at = at[self.weights[found[at]] > 0]
+        terms = found[at]
+        ends = np.cumsum(sizes)
+        text = np.searchsorted(ends, at, side="right")
+        block = (at - (ends - sizes)[text]) // STRIDE
+        # Blocks are numbered through all texts; each is part of the passage it starts and of the one before.
+        first = np.cumsum(sizes // STRIDE + 1) - (sizes // STRIDE + 1)
+        keys = np.concatenate([first[text] + block, first[text] + np.maximum(block - 1, 0)]) * len(self.terms) + np.tile(terms, 2)
+        keys, tf = np.unique(keys, return_counts=True)
+        passage, column = np.divmod(keys, max(1, len(self.terms)))
+        passage, row, size = np.unique(passage, return_inverse=True, return_counts=True)
+        kept = size[row] > 1
+        passage, column = passage[size > 1], column[kept]
+        row = (np.cumsum(size > 1) - 1)[row[kept]]
+        value = tf[kept] * self.weights[column]
+        owner = np.searchsorted(first, passage, side="right") - 1
+        places = list(zip(owner.tolist(), ((passage - first[owner]) * STRIDE).tolist()))
         return row, column, value / np.sqrt(np.bincount(row, value**2))[row], places
 
     def located(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, space: np.ndarray) -> np.ndarray:
@@ -146,11 +143,11 @@ def _summed(docs: DataFrame, partial, shape: tuple[int, ...]) -> np.ndarray:
 
 def _fit(docs: DataFrame, items: _Items, total: int, rank: int, common: float) -> None:
     """Weigh the terms by all documents, and find the latent space of all passages."""
-    get, size = items.terms.get, len(items.terms)
+    size = len(items.terms)
 
     def frequencies(counts: np.ndarray, texts: list[list[str]]) -> None:
-        for words in texts:
-            counts[[t for w in set(words) if (t := get(w)) is not None]] += 1
+        found = np.fromiter(map(items.terms.get, chain.from_iterable(map(set, texts)), repeat(size)), np.int64)
+        counts += np.bincount(found, minlength=size + 1)[:size]
 
     seen = _summed(docs, frequencies, (size,))
     items.weights = np.where(seen <= max(20, common * total), np.log((total + 1) / (seen + 1)) + 1, 0)
