@@ -15,7 +15,7 @@ from impressa.plans.ingest import IngestJob, StopAfterStep, log_files
 from impressa.schema import SERVING_COLUMNS
 from impressa.session import scratch_path
 from impressa.sinks.archive import ArchiveStore, archive_records
-from impressa.sinks.ledger import KeyedLedger
+from impressa.sinks.ledger import KEY, KeyedLedger
 from impressa.sinks.serving import ServingStore
 from impressa.sources.json_values import scan_values
 from impressa.sources.tables import LogTables
@@ -135,17 +135,7 @@ def upsert_batches(store: ServingStore, batches: DataFrame, order: list[str]) ->
 def renormalize_serving_terms(spark: SparkSession, root: str) -> DataFrame:
     """Repair legacy terms in place, rewriting only the days whose rows change."""
     store = _store(spark, root)
-    store.adopt()
-    before = store.read().checkpoint()
-    after = reports.renormalize_serving_terms(LogTables(spark, root)).checkpoint()
-    changed = after.exceptAll(before).select("day").union(before.exceptAll(after).select("day")).distinct()
-    days = [r[0] for r in changed.collect()]
-    if days:
-        from impressa.sinks.serving import day_filter
-
-        after.where(day_filter(days)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day"
-        ).parquet(store.serving_path)
+    store.standardize_terms()
     return store.read()
 
 
@@ -164,5 +154,6 @@ def append_unique(spark: SparkSession, root: str) -> DataFrame:
 def run_ledger_insert(spark: SparkSession, root: str) -> DataFrame:
     ledger, t = _ledger(spark, root)
     ledger.create()
-    ledger.append_unique(t.run_requests)
+    statuses = ledger.append_unique(t.run_requests)
+    statuses.where("status = 'duplicate'").select("request_id", *KEY).write.parquet(scratch_path(spark, "refused-runs"))
     return ledger.read()

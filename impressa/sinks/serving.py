@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.functions.logtime import LOCAL_ZONE
+from impressa.functions.tones import standardize_tones
 from impressa.operators.rollup import serving_rows, with_day
 from impressa.schema import ROLLUP_COLUMNS, ROLLUP_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
+from impressa.session import checkpoint_root
 from impressa.sinks.files import is_written, path_exists
 
 
@@ -65,7 +67,9 @@ class ServingStore:
         if self.exists():
             return False
         if rows is None:
-            rows = self.spark.createDataFrame([], SERVING_SCHEMA)
+            # One file without rows, so that any reader finds the columns.
+            self.spark.createDataFrame([], SERVING_SCHEMA).write.mode("errorifexists").parquet(self.serving_path)
+            return True
         rows.select(*SERVING_COLUMNS).write.mode("errorifexists").partitionBy("day").parquet(self.serving_path)
         return True
 
@@ -91,7 +95,23 @@ class ServingStore:
         current = with_day(rows.select(*ROLLUP_COLUMNS), self.zone)
         current.write.mode("overwrite").partitionBy("day").parquet(self.base_path)
         merged = serving_rows(self._base(), self.zone)
-        self._write_days(merged, days=None)
+        self._write_days(merged, self.serving_path)
+
+    def standardize_terms(self) -> list:
+        """Standardise the search terms of the base, and so of later batches' days too.
+
+        Only days with a term that changes are rewritten; returns them.
+        """
+        self.adopt()
+        term = standardize_tones(F.col("search_term"))
+        repaired = self._base().withColumn("repaired", term)
+        days = [r[0] for r in repaired.where(~F.col("repaired").eqNullSafe(F.col("search_term"))).select("day").distinct().collect()]
+        if days:
+            rows = repaired.where(day_filter(days)).withColumn("search_term", F.col("repaired"))
+            checkpoint_root(self.spark)
+            self._write_days(rows.select(*SERVING_COLUMNS).checkpoint(), self.base_path)
+            self.refresh_days(days)
+        return days
 
     # ------------------------------------------------------------ batches
 
@@ -118,27 +138,29 @@ class ServingStore:
         days = self.spark.read.schema(with_day_schema()).parquet(target).select("day").distinct()
         return [r[0] for r in days.collect()]
 
-    def refresh_days(self, days: list, batch_id: str) -> None:
+    def refresh_days(self, days: list, batch_id: str | None = None) -> None:
         """Recompute the serving rows of ``days`` from the base, the committed partials and that of ``batch_id``."""
         if not days:
             return
         cond = day_filter(days)
         parts = [self._base().where(cond).select(*ROLLUP_COLUMNS)]
         if path_exists(self.spark, self.partials_path):
-            counted = self.committed_ids().union(self.spark.createDataFrame([(batch_id,)], "batch_id string")).distinct()
+            counted = self.committed_ids()
+            if batch_id is not None:
+                counted = counted.union(self.spark.createDataFrame([(batch_id,)], "batch_id string")).distinct()
             schema = with_day_schema().add("batch_id", "string")
             partials = self.spark.read.schema(schema).parquet(self.partials_path).join(counted, "batch_id", "left_semi")
             parts.append(partials.where(cond).select(*ROLLUP_COLUMNS))
         merged = serving_rows(reduce(DataFrame.unionByName, parts), self.zone)
-        self._write_days(merged, days)
+        self._write_days(merged, self.serving_path)
 
-    def _write_days(self, rows: DataFrame, days) -> None:
+    def _write_days(self, rows: DataFrame, path: str) -> None:
         (
             rows.select(*SERVING_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
-            .parquet(self.serving_path)
+            .parquet(path)
         )
 
     def commit(self, batch_id: str) -> None:

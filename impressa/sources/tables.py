@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impressa.session import scratch_path
+
 
 class LogTables:
     """Lazy readers for the tables under ``root``."""
@@ -49,24 +51,15 @@ class LogTables:
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Log lines of the files named in ``files.name``.
 
-        The set of names is counted first and broadcast when small, so the
-        lines are filtered where they are read and a file holding many lines
-        never lands in one shuffle partition.
+        The set of names is stored first. Spark broadcasts it if its size allows,
+        so that lines are filtered where they are read.
         """
         names = files.select(F.col("name").alias("file_name")).distinct()
         return self.log_lines.join(small_side(names), "file_name", "left_semi")
 
 
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is at most ``limit``.
-
-    The frame is checkpointed first, so the count and the join read the same rows.
-    """
-    from impressa.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    fixed = df.checkpoint()
-    return F.broadcast(fixed) if fixed.count() <= limit else fixed
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` stored and read back, so that Spark knows its size in bytes and chooses the join by it."""
+    path = scratch_path(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from impressa.functions.logtime import LOCAL_ZONE, local_date
 from impressa.operators import records
 from impressa.plans.ingest import IngestJob, StopAfterStep, log_files
-from impressa.sinks.files import is_written, path_exists
+from impressa.sinks.files import is_written, path_exists, refuse_skipped
 from impressa.sources.json_values import DEFAULT_CHUNK_LINES, scan_values
 
 LISTING_SCHEMA = "file_id long, path string, name string, size_bytes long, modified_at timestamp"
@@ -37,9 +37,14 @@ DAY_TOTALS_SCHEMA = "day date, impressions long, max_position int, files long"
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.json.gz", max_files: int = 1000) -> DataFrame:
-    """Stream of listing rows for files arriving in a landing folder (contents not read)."""
+    """Stream of listing rows for files arriving in a landing folder (contents not read).
+
+    Fails at the start if log files are there that Spark would skip for their names.
+    """
     from impressa.functions.names import base_name
 
+    refuse_skipped(spark, folder)
+
     raw = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

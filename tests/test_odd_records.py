@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
+
+import pytest
 from pyspark.sql import functions as F
 
 from impressa.functions.numbers import whole_number
 from impressa.plans.reports import inferred_objects
-from impressa.schema import ROLLUP_SCHEMA
+from impressa.schema import ROLLUP_SCHEMA, SERVING_COLUMNS
+from impressa.sinks.archive import ArchiveStore, archive_records
 from impressa.sinks.serving import ServingStore
-from impressa.sources.json_values import json_text, split_values
+from impressa.sources.json_values import json_text, scan_values, split_values
+from impressa.sources.landing import list_landing
 
 
 def kinds(text: str) -> list[tuple[str, str]]:
@@ -50,3 +55,46 @@ def test_stopped_base_and_uncommitted_batches_do_not_count(spark, scratch_dir):
     store.write_partial("stopped", batch(spark, 5))
     store.apply("next", batch(spark, 1))
     assert [r.count_event for r in store.read().collect()] == [101]
+
+
+def archived(spark, *objects: str):
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(objects)], "file_name string, line_no long, body string")
+    return archive_records(scan_values(lines, keep_keys=False), F.lit("f"))
+
+
+def test_archive_takes_clashing_names_and_changing_types(spark, scratch_dir):
+    store = ArchiveStore(spark, scratch_dir + "/archive")
+    batches = ['{"date":"x","source":1,"app":"1a","n":1,"e":{}}', '{"app":7,"n":"two"}', '{"n":3,"none":null}']
+    for number, text in enumerate(batches):
+        rows = archived(spark, text).withColumn("source", F.lit(f"s{number}"))
+        assert store.write_new(rows) == 1
+        assert store.write_new(rows) == 0
+    found = {r.source: r.asDict() for r in store.read().collect()}
+    assert (found["s0"]["date_"], found["s0"]["source_"]) == ("x", 1)
+    assert (found["s0"]["e"], found["s2"]["none"]) == ("{}", None)
+    assert [found[s]["app"] for s in ("s0", "s1", "s2")] == ["1a", "7", None]
+    assert [(found[s]["n"], found[s]["n_text"]) for s in ("s0", "s1", "s2")] == [(1, None), (None, "two"), (3, None)]
+
+
+def test_new_empty_table_has_columns_and_takes_batches(spark, scratch_dir):
+    store = ServingStore(spark, scratch_dir + "/table")
+    assert store.create() and not store.create()
+    assert spark.read.parquet(store.serving_path).columns == SERVING_COLUMNS
+    store.apply("one", batch(spark, 5))
+    assert [r.count_event for r in spark.read.parquet(store.serving_path).collect()] == [5]
+
+
+def test_standardised_terms_outlast_later_batches(spark, scratch_dir):
+    store = ServingStore(spark, scratch_dir + "/table")
+    store.create(batch(spark, 2).withColumns({"search_term": F.lit("hoà"), "day": F.lit(None).cast("date")}))
+    assert store.standardize_terms() == [None]
+    store.apply("next", batch(spark, 1).withColumn("search_term", F.lit("hòa")))
+    assert [(r.search_term, r.count_event) for r in store.read().collect()] == [("hòa", 3)]
+    assert store.standardize_terms() == []
+
+
+def test_files_that_spark_would_skip_are_refused(spark, scratch_dir):
+    with gzip.open(f"{scratch_dir}/_a.json.gz", "wt") as out:
+        out.write("{}")
+    with pytest.raises(ValueError, match="_a.json.gz"):
+        list_landing(spark, scratch_dir)
