@@ -8,6 +8,10 @@ cosine in that space; of the pairs found, those count that also hold the item's
 words in order (longest common subsequence), nearly all of them, or at least
 half of them together with the item's answer.
 
+Verbatim copies do not depend on the latent space: wherever a document has so
+many of an item's word pairs in place as a nearly whole copy must have, the item
+is compared there too, however frequent its words are.
+
 Words are runs of letters and digits in lower case, so that punctuation and
 capitals hide nothing. Items with fewer than five words are never reported.
 """
@@ -28,6 +32,7 @@ _WORD = re.compile(r"\w+")
 STRIDE = 32
 PASSAGE = 2 * STRIDE
 _LEAST_WORDS = 5
+_RAREST = 5
 
 
 @dataclass(frozen=True)
@@ -48,17 +53,65 @@ class _Items:
     words: list[list[str]]
     answers: list[list[str]]
     terms: dict[str, int]
+    pairs: np.ndarray | None = None  # pairs of following words, sorted, with the item and the place there of each
+    pair_items: np.ndarray | None = None
+    pair_places: np.ndarray | None = None
     weights: np.ndarray | None = None
     space: np.ndarray | None = None  # terms x directions
     places: np.ndarray | None = None  # items x directions, of unit length
 
-    def vectors(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    def numbered(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' sizes, and the term of every word of all texts in a row; -1 for other words."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        return sizes, np.fromiter(map(self.terms.get, chain.from_iterable(texts), repeat(-1)), np.int64, int(sizes.sum()))
+
+    def index_pairs(self) -> None:
+        numbered = [np.array([self.terms[w] for w in words]) for words in self.words]
+        pairs = np.concatenate([n[:-1] * len(self.terms) + n[1:] for n in numbered])
+        order = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[order]
+        self.pair_items = np.repeat(np.arange(len(numbered)), [len(n) - 1 for n in numbered])[order]
+        self.pair_places = np.concatenate([np.arange(len(n) - 1) for n in numbered])[order]
+
+    def copies(self, sizes: np.ndarray, found: np.ndarray, verbatim: float) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, start and end of all places that may hold the share ``verbatim`` of an item's words as they stand there.
+
+        Each word changed, added or left out breaks two pairs at most and moves
+        what follows by one word at most.
+        """
+        at = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+        pairs = found[at] * len(self.terms) + found[at + 1]
+        low = np.searchsorted(self.pairs, pairs)
+        known = self.pairs[np.minimum(low, len(self.pairs) - 1)] == pairs
+        at, low, pairs = at[known], low[known], pairs[known]
+        times = np.searchsorted(self.pairs, pairs, side="right") - low
+        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at, item = np.repeat(at, times), self.pair_items[entry]
+        lengths = np.fromiter(map(len, self.words), np.int64, len(self.words))
+        changes = lengths - np.ceil(lengths * verbatim - 1e-9).astype(np.int64)
+        # Where the item would start, in bands as wide as changes can move it; each belongs to two overlapping ones.
+        band = (at - self.pair_places[entry] + PASSAGE * 2) // (changes[item] + 1)
+        bands = int(sizes.sum()) + PASSAGE * 2 + 1
+        keys, counts = np.unique(np.concatenate([item * bands + band, item * bands + band - 1]), return_counts=True)
+        item, band = np.divmod(keys, bands)
+        enough = counts >= np.maximum(1, lengths[item] - 1 - 2 * changes[item])
+        item, band = item[enough], band[enough]
+        ends = np.cumsum(sizes)
+        width = changes[item] + 1
+        start = band * width - PASSAGE * 2
+        end = start + 2 * width + lengths[item]
+        first = np.searchsorted(ends, np.maximum(start, 0), side="right")
+        for i, a, b, text in zip(item.tolist(), start.tolist(), end.tolist(), first.tolist()):
+            while text < len(sizes) and ends[text] - sizes[text] < b:
+                begin = int(ends[text] - sizes[text])
+                yield text, i, max(0, a - begin), b - begin
+                text += 1
+
+    def vectors(self, sizes: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int]]]:
         """Row, term and value of the TF-IDF matrix of the texts' passages, and text and start of each row.
 
         Only passages with at least two different weighty words have a row.
         """
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        found = np.fromiter(map(self.terms.get, chain.from_iterable(texts), repeat(-1)), np.int64, int(sizes.sum()))
         at = np.flatnonzero(found >= 0)
         at = at[self.weights[found[at]] > 0]
         terms = found[at]
@@ -150,12 +203,16 @@ def _fit(docs: DataFrame, items: _Items, total: int, rank: int, common: float) -
         counts += np.bincount(found, minlength=size + 1)[:size]
 
     seen = _summed(docs, frequencies, (size,))
-    items.weights = np.where(seen <= max(20, common * total), np.log((total + 1) / (seen + 1)) + 1, 0)
+    idf = np.log((total + 1) / (seen + 1)) + 1
+    rarest = [sorted(set(words), key=lambda w: (-idf[items.terms[w]], w))[:_RAREST] for words in items.words]
+    weighty = seen <= max(20, common * total)
+    weighty[[items.terms[w] for words in chain(rarest, items.answers) for w in words if w in items.terms]] = True
+    items.weights = np.where(weighty, idf, 0)
     rank = min(rank, size)
     start = np.random.default_rng(11).normal(size=(size, rank)).astype(np.float32)
 
     def product(sums: np.ndarray, texts: list[list[str]]) -> None:
-        row, column, value, _ = items.vectors(texts)
+        row, column, value, _ = items.vectors(*items.numbered(texts))
         if len(row):
             np.add.at(sums, column, items.located(row, column, value, start)[row] * value[:, None])
 
@@ -170,8 +227,8 @@ def _fit(docs: DataFrame, items: _Items, total: int, rank: int, common: float) -
         found = np.array([items.terms[w] for w in words])
         places[k] = items.weights[found] @ items.space[found]
     items.places = places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-    rarest = lambda words: sorted(set(words), key=lambda w: (-items.weights[items.terms[w]], w))[:5]
-    items.answers = [answer or rarest(words) for answer, words in zip(items.answers, items.words)]
+    items.answers = [answer or words for answer, words in zip(items.answers, rarest)]
+    items.index_pairs()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), rank: int = 128, common: float = 0.01, block_items: int = 2_000) -> DataFrame:
@@ -180,7 +237,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(),
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without an
     answer, the item's five rarest words stand for it. Items are handled in
     blocks of about ``block_items``, each against all documents. Words that
-    more than the share ``common`` of all documents have carry no weight.
+    more than the share ``common`` of all documents have carry no weight in the
+    latent space, unless they are among an item's five rarest or in an answer.
     """
     total = docs.count()
     blocks = max(1, -(-benchmark.count() // block_items))
@@ -208,7 +266,12 @@ def _search(docs: DataFrame, id_type: str, items: _Items, limits: Limits) -> Dat
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 texts = [words_of(t) for t in part["text"]]
-                row, column, value, places = known.vectors(texts)
+                numbered = known.numbered(texts)
+                for text, item, start, end in known.copies(*numbered, limits.verbatim):
+                    share = common_in_order(known.words[item], texts[text][start:end]) / len(known.words[item])
+                    if share >= limits.verbatim:
+                        hits.append((part["doc_id"].iloc[text], known.ids[item], share))
+                row, column, value, places = known.vectors(*numbered)
                 near = known.located(row, column, value, known.space)
                 near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
                 for passage, item in zip(*np.nonzero(near @ known.places.T >= limits.cosine)):

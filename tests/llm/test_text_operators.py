@@ -139,6 +139,23 @@ def test_leaks_verbatim_reworded_and_clean(spark):
     assert decontamination.find_leaks(table, benchmark.where("item_id > 97")).count() == 0
 
 
+def test_leaks_that_many_documents_hold_and_leaks_of_frequent_words(spark):
+    pick = random.Random(4)
+    vocabulary = [a + b for a in WORDS["aa"].split() for b in WORDS["bb"].split()]
+    fill = lambda n: pick.choices(vocabulary, k=n)
+    shared = [f"{a}{k}" for k, a in enumerate(fill(30))]
+    reworded = [w if k % 4 else "other" for k, w in enumerate(shared)]
+    frequent, short = fill(40), fill(6)
+    docs = [(k, fill(150) + (shared if k % 3 == 0 else []) + fill(150)) for k in range(120)]
+    docs += [(200, fill(77) + frequent + fill(50)), (201, fill(100) + short + fill(90)), (202, short), (203, fill(70) + reworded + fill(70))]
+    table = spark.createDataFrame([(k, " ".join(words)) for k, words in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate([shared, frequent, short])], "item_id int, text string")
+    answers = spark.createDataFrame([(0, " ".join(shared[1:4]))], "item_id int, answer string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, benchmark.join(answers, "item_id", "left")).collect()}
+    assert {(k, 0) for k in range(0, 120, 3)} | {(200, 1), (201, 2), (202, 2), (203, 0)} <= found
+    assert not {k for k, item in found if item == 0 and k % 3 and k != 203}
+
+
 def test_common_subsequence_equals_the_usual_table():
     pick = random.Random(1)
     for _ in range(300):
