@@ -22,11 +22,11 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 
 def refuse_skipped(spark: SparkSession, folder: str) -> None:
-    """Fail if ``folder`` holds log files that Spark's readers would skip for a leading underscore."""
-    fs, p = _fs_path(spark, f"{folder}/_*.json.gz")
+    """Fail if ``folder`` holds log files that Spark's readers would skip for a leading underscore or dot."""
+    fs, p = _fs_path(spark, f"{folder}/[_.]*.json.gz")
     names = sorted(str(s.getPath().getName()) for s in fs.globStatus(p) or [])
     if names:
-        raise ValueError(f"Spark skips files whose names start with '_'; rename them first: {', '.join(names[:20])}")
+        raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename them first: {', '.join(names[:20])}")
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -39,7 +39,8 @@ DAY_TOTALS_SCHEMA = "day date, impressions long, max_position int, files long"
 def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.json.gz", max_files: int = 1000) -> DataFrame:
     """Stream of listing rows for files arriving in a landing folder (contents not read).
 
-    Fails at the start if log files are there that Spark would skip for their names.
+    Fails at the start if log files are there that Spark would skip for their names;
+    :class:`StreamingIngest` looks again in every micro-batch if it is given the folder.
     """
     from impressa.functions.names import base_name
 
@@ -70,10 +71,12 @@ class StreamingIngest:
         lines_for: Callable[[DataFrame], DataFrame],
         zone: str = LOCAL_ZONE,
         chunk_lines: int = DEFAULT_CHUNK_LINES,
+        landing: str | None = None,
     ):
         self.spark = spark
         self.root = warehouse.rstrip("/")
         self.zone = zone
+        self.landing = landing
         empty = spark.createDataFrame([], LISTING_SCHEMA)
         self.job = IngestJob(spark, self.root, empty, lines_for, zone=zone, chunk_lines=chunk_lines)
         self.totals_path = f"{self.root}/day_totals"
@@ -83,7 +86,12 @@ class StreamingIngest:
         return f"stream-{micro_batch:09d}"
 
     def handle(self, entries: DataFrame, micro_batch: int) -> None:
-        """foreachBatch body: fix the batch's files once, then run the repeatable steps."""
+        """foreachBatch body: fix the batch's files once, then run the repeatable steps.
+
+        Fails if log files have arrived that Spark skips for their names.
+        """
+        if self.landing:
+            refuse_skipped(self.spark, self.landing)
         job = self.job
         batch_id = self._batch_id(micro_batch)
         manifest = f"{job.manifests}/batch_id={batch_id}"

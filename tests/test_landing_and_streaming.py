@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from impressa.plans.ingest import IngestJob
@@ -63,6 +64,21 @@ def test_read_landing_folder(spark, scratch_dir):
     assert (second, 4) not in got
 
 
+@pytest.mark.parametrize("name", ["_late.json.gz", ".late.json.gz"])
+def test_logs_that_spark_skips_are_refused_whenever_they_arrive(spark, scratch_dir, name):
+    folder = os.path.join(scratch_dir, "landing")
+    write_landing(folder)
+    source = landing_stream(spark, folder)
+    stream = StreamingIngest(spark, os.path.join(scratch_dir, "stream"), lambda files: read_lines(spark, []), landing=folder)
+    with gzip.open(os.path.join(folder, name), "wt") as fh:
+        fh.write("{}")
+    with pytest.raises(RuntimeError, match=name):
+        stream.run_available(source, os.path.join(scratch_dir, "ckpt"))
+    for read in (list_landing, landing_stream):
+        with pytest.raises(ValueError, match=name):
+            read(spark, folder)
+
+
 def _serving(df):
     return sorted(tuple(r) for r in df.select("date", "search_term", "max_position", "count_event").collect())
 
