@@ -7,10 +7,12 @@ never costs more than the stage at hand.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.llm import decontamination, language_id, queries, secret_scan, similar_texts
+from impressa.llm import decontamination, language_id, packing, secret_scan, similar_texts
 from impressa.llm.common import read_table, stored
 
 
@@ -43,8 +45,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document's tokens stand in training sequences of 2,048 tokens."""
-    return queries.pack(docs)
+    """The documents' token ids, in pieces, and where each piece stands in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.place(packing.cut(docs, tokenizer, end_id=0), expected=docs.count())
 
 
 STAGES = [
