@@ -31,9 +31,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of the benchmark; each is judged by its text, with or without an id."""
+    text_key = F.sha2("text", 256)
+    leaks = decontamination.find_leaks(docs.select(text_key.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    found = leaks.select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(found, text_key == found["leaking"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

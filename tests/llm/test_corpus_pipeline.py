@@ -17,6 +17,15 @@ def package(spark):
     ship_package(spark)
 
 
+def test_documents_without_id_are_held_against_the_benchmark_too(spark, scratch_dir):
+    item = " ".join(f"word{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, f"before {item} after"), (None, "nothing of it"), (1, item), (2, "nor here"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark(spark, docs, scratch_dir).collect()
+    assert {tuple(r) for r in kept} == {rows[1], rows[3], rows[4]}
+
+
 def test_sequences_hold_the_tokens_of_every_document(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
