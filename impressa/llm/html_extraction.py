@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 from .common import about
 
 #: Elements whose text is never shown as text of the page.
-SILENT = frozenset("head title script style template noscript iframe object svg math select option textarea button datalist audio video canvas".split())
+SILENT = frozenset("head title script style template noscript noframes iframe object svg math select option textarea button datalist audio video canvas".split())
 #: Elements that stand as blocks of their own.
 BLOCKS = frozenset(
     "html body main article section nav aside header footer form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address details summary fieldset legend center hgroup dialog menu search hr".split()
 )
+#: All that a head may hold; anything else ends it, with or without its end tag.
+_IN_HEAD = frozenset("html head title base basefont bgsound link meta script style template noscript noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Starting one of these closes an open element of the same group up to the nearest list, table or section.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -71,11 +73,15 @@ class _Tree(HTMLParser):
                 self.features[node] += [f"length={min(3, length.bit_length() // 3)}", f"links={round(4 * linked / length)}"]
 
     def handle_starttag(self, tag, attrs):
-        if self.silent:
+        if self.silent[:1] == ["head"] and (tag == "body" or len(self.silent) == 1 and tag not in _IN_HEAD):
+            self.silent.clear()
+        if self.silent and self.silent != ["head"]:
             if tag == self.silent[-1] and tag not in _VOID:
                 self.silent.append(tag)
-        elif tag in SILENT:
+        elif tag in SILENT and tag not in self.silent:
             self.silent.append(tag)
+        elif self.silent:
+            return
         elif tag == "a":
             self.links = 1
         elif tag == "br":
@@ -113,7 +119,9 @@ class _Tree(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.silent:
-            if tag == self.silent[-1]:
+            if tag == "head" == self.silent[0]:
+                self.silent.clear()
+            elif tag == self.silent[-1]:
                 self.silent.pop()
         elif tag == "a":
             self.links = 0
@@ -125,6 +133,8 @@ class _Tree(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if self.silent == ["head"] and not data.isspace():
+            self.silent.clear()
         if self.silent:
             return
         node = self.open[-1][1]

@@ -118,6 +118,14 @@ def test_main_text_without_what_surrounds_it(spark):
     assert found == [f"Title {words} & more Bold.", f"Title {words} Short.", words, "", ""]
 
 
+@pytest.mark.parametrize("start", ["</head><body>", "<body>", "", "</title></head>"])
+def test_main_text_of_pages_whose_head_is_not_closed(start):
+    say = " ".join(["Plain words about the weather in a small town by the sea."] * 3)
+    head = "<html><head><meta charset=utf-8><title>Name</title>\n<style>p {}</style><noscript><img src=a></noscript><script>var a = '<p>';</script>\n"
+    pages = [f"{head}{start}<article><p>{say}</p></article>", f"{head}{start}{say}"]
+    assert html_extraction.train().extract(pages) == [say, say]
+
+
 def test_nearest_vectors_equal_comparing_all(spark):
     pick = np.random.default_rng(5)
     vectors = pick.normal(size=(300, 12)).astype(np.float32)
