@@ -17,15 +17,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def stored(df: DataFrame, label: str, *partitions: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, in partitions if columns are named, and read it back.
 
     Cuts the lineage: lost executors cost no recomputation of earlier steps,
     and the stored rows carry no partitioning that a later join would have to
     keep, so that Spark can split its skewed partitions.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,7 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import decontamination, html_extraction, language_id, packing, secret_scan, similar_texts, token_files, toxicity, vector_search, warc
+from . import (
+    decontamination,
+    fill_in_middle,
+    html_extraction,
+    language_id,
+    line_dedup,
+    packing,
+    secret_scan,
+    similar_texts,
+    source_divergence,
+    token_files,
+    toxicity,
+    vector_search,
+    warc,
+)
 from .common import id_bucket, read_table
 
 
@@ -98,3 +112,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, and which."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and digests of every document's fill-in-the-middle sample, and of the text restored from it."""
+    return fill_in_middle.transform(read_table(spark, folder, "documents"), texts=False).drop("output")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least three have, which only the last of them keeps."""
+    cleaned = line_dedup.drop_repeated(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each one overuses."""
+    return source_divergence.audit(read_table(spark, folder, "documents"))
