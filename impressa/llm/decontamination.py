@@ -13,7 +13,8 @@ many of an item's word pairs in place as a nearly whole copy must have, the item
 is compared there too, however frequent its words are.
 
 Words are runs of letters and digits in lower case, so that punctuation and
-capitals hide nothing. Items with fewer than five words are never reported.
+capitals hide nothing; in scripts that write no spaces, each character is one.
+Items with fewer than five words are found only as they stand.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"\w+")
+# Thai to Khmer, Japanese and Chinese are written without spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 STRIDE = 32
 PASSAGE = 2 * STRIDE
-_LEAST_WORDS = 5
+_REWORDED_FROM = 5
 _RAREST = 5
 
 
@@ -56,6 +59,7 @@ class _Items:
     pairs: np.ndarray | None = None  # pairs of following words, sorted, with the item and the place there of each
     pair_items: np.ndarray | None = None
     pair_places: np.ndarray | None = None
+    single: dict[int, list[int]] | None = None  # items of one word, by its term
     weights: np.ndarray | None = None
     space: np.ndarray | None = None  # terms x directions
     places: np.ndarray | None = None  # items x directions, of unit length
@@ -67,6 +71,10 @@ class _Items:
 
     def index_pairs(self) -> None:
         numbered = [np.array([self.terms[w] for w in words]) for words in self.words]
+        self.single = {}
+        for item, terms in enumerate(numbered):
+            if len(terms) == 1:
+                self.single.setdefault(int(terms[0]), []).append(item)
         pairs = np.concatenate([n[:-1] * len(self.terms) + n[1:] for n in numbered])
         order = np.argsort(pairs, kind="stable")
         self.pairs = pairs[order]
@@ -79,6 +87,16 @@ class _Items:
         Each word changed, added or left out breaks two pairs at most and moves
         what follows by one word at most.
         """
+        ends = np.cumsum(sizes)
+        if self.single:
+            hits = np.flatnonzero(np.isin(found, list(self.single)))
+            text = np.searchsorted(ends, hits, side="right")
+            _, first = np.unique(text * len(self.terms) + found[hits], return_index=True)
+            for text, at in zip(text[first].tolist(), hits[first].tolist()):
+                begin = at - int(ends[text] - sizes[text])
+                yield from ((text, item, begin, begin + 1) for item in self.single[int(found[at])])
+        if not len(self.pairs):
+            return
         at = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
         pairs = found[at] * len(self.terms) + found[at + 1]
         low = np.searchsorted(self.pairs, pairs)
@@ -96,7 +114,6 @@ class _Items:
         item, band = np.divmod(keys, bands)
         enough = counts >= np.maximum(1, lengths[item] - 1 - 2 * changes[item])
         item, band = item[enough], band[enough]
-        ends = np.cumsum(sizes)
         width = changes[item] + 1
         start = band * width - PASSAGE * 2
         end = start + 2 * width + lengths[item]
@@ -156,11 +173,11 @@ def common_in_order(a: list[str], b: list[str]) -> int:
     return len(a) - state.bit_count()
 
 
-def _items(rows: pd.DataFrame) -> _Items:
+def _items(rows: pd.DataFrame, shortest: int) -> _Items:
     ids, words, answers = [], [], []
     for row in rows.itertuples(index=False):
         found = words_of(row.text)
-        if len(found) < _LEAST_WORDS:
+        if len(found) < shortest:
             continue
         parts = max(1, round(len(found) / PASSAGE))
         for part in np.array_split(np.array(found, dtype=object), parts):
@@ -231,7 +248,7 @@ def _fit(docs: DataFrame, items: _Items, total: int, rank: int, common: float) -
     items.index_pairs()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), rank: int = 128, common: float = 0.01, block_items: int = 2_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), rank: int = 128, common: float = 0.01, block_items: int = 2_000, shortest: int = 1) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document holds the item, with ``share`` of its words in order.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without an
@@ -239,24 +256,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(),
     blocks of about ``block_items``, each against all documents. Words that
     more than the share ``common`` of all documents have carry no weight in the
     latent space, unless they are among an item's five rarest or in an answer.
+    Items with fewer than ``shortest`` words are left out; those without any word
+    can't be found. A null document or item id stays null.
     """
+    item_type, doc_type = benchmark.schema["item_id"].dataType, docs.schema["doc_id"].dataType
+    # Ids pass through Python as text, since pandas would make floats of those beside nulls.
+    docs = docs.select(F.col("doc_id").cast("string"), "text")
+    benchmark = benchmark.withColumn("item_id", F.col("item_id").cast("string"))
     total = docs.count()
     blocks = max(1, -(-benchmark.count() // block_items))
     found = None
     for block in range(blocks):
-        items = _items(benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas())
+        items = _items(benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas(), max(1, shortest))
         if not items.ids:
             continue
         _fit(docs, items, total, rank, common)
-        pairs = _search(docs, benchmark.schema["item_id"].dataType.simpleString(), items, limits)
+        pairs = _search(docs, items, limits)
         found = pairs if found is None else found.union(pairs)
     if found is None:
-        none = F.lit(None).cast(benchmark.schema["item_id"].dataType)
-        return docs.select("doc_id", none.alias("item_id"), F.lit(0.0).alias("share")).limit(0)
-    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+        found = docs.select("doc_id", F.lit(None).alias("item_id"), F.lit(0.0).alias("share")).limit(0)
+    ids = (F.col("doc_id").cast(doc_type).alias("doc_id"), F.col("item_id").cast(item_type).alias("item_id"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share")).select(*ids, "share")
 
 
-def _search(docs: DataFrame, id_type: str, items: _Items, limits: Limits) -> DataFrame:
+def _search(docs: DataFrame, items: _Items, limits: Limits) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -275,6 +298,8 @@ def _search(docs: DataFrame, id_type: str, items: _Items, limits: Limits) -> Dat
                 near = known.located(row, column, value, known.space)
                 near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
                 for passage, item in zip(*np.nonzero(near @ known.places.T >= limits.cosine)):
+                    if len(known.words[item]) < _REWORDED_FROM:
+                        continue
                     text, start = places[passage]
                     around = texts[text][max(0, start - STRIDE) : start + PASSAGE + STRIDE]
                     share = common_in_order(known.words[item], around) / len(known.words[item])
@@ -283,4 +308,4 @@ def _search(docs: DataFrame, id_type: str, items: _Items, limits: Limits) -> Dat
                         hits.append((part["doc_id"].iloc[text], known.ids[item], share))
             yield pd.DataFrame(hits, columns=["doc_id", "item_id", "share"])
 
-    return docs.select("doc_id", "text").mapInPandas(search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {id_type}, share double")
+    return docs.mapInPandas(search, "doc_id string, item_id string, share double")

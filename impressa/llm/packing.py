@@ -19,20 +19,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
 from .text_encoder import encoder
 
 
 @dataclass(frozen=True)
 class Capacity:
-    """Room of a sequence; by default only its tokens limit it."""
+    """Room of a sequence, and how much tokens, documents and attention count in the choice of one.
+
+    Without limits of their own, documents and attention are measured against the most that the tokens allow.
+    """
 
     tokens: int = 2048
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.3, 0.3)
     choose: str = "norm"
 
     def limits(self) -> np.ndarray:
@@ -92,33 +98,34 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, tokens: int = 2048) -> Dat
         encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text) + end
                 total = len(ids) // 4
                 bounds = [0, *range(total % tokens or tokens, total, tokens), total]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield frame.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    # Ids pass as text, since pandas would make floats of those beside nulls.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(pieces, "doc_id string, piece int, start long, length long, ids binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def place(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = 20_000, expected: int | None = None) -> DataFrame:
+def place(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = 10_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``; columns of these names are replaced.
 
-    ``expected`` is about how many pieces there are; they are counted if it is not given.
+    Pieces are stored first, since their number sets that of the groups: a task
+    holds ``group_pieces`` of them, however many pieces a document has.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    groups = max(1, math.ceil((pieces.count() if expected is None else expected) / group_pieces))
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    groups = max(1, math.ceil(pieces.count() / group_pieces))
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        frames = list(batches)
-        if frames:
-            group = pd.concat(frames, ignore_index=True)
-            sequence, offset = best_fit(group["length"].to_numpy(dtype=np.int64), capacity)
-            yield group.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            group = pa.Table.from_batches(held)
+            sequence, offset = best_fit(group["length"].to_numpy(), capacity)
+            numbers = pa.array(sequence + (TaskContext.get().partitionId() << 32))
+            yield from group.append_column("sequence_id", numbers).append_column("offset", pa.array(offset)).to_batches()
 
-    return pieces.repartition(groups).mapInPandas(packed, schema)
+    return pieces.repartition(groups).mapInArrow(packed, schema)

@@ -67,7 +67,7 @@ def pack(docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.cut(docs, tokenizer, end_id=0)
     described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.place(described, expected=docs.count())
+    return packing.place(described)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

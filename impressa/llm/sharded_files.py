@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .common import about
 
 MANIFEST = "manifest"
-_KEYS_PER_SHARD = 50
+_KEYS_PER_SHARD = 20
 
 
 def in_key_ranges(df: DataFrame, key: str, size: Column, shard_bytes: int) -> DataFrame:
@@ -40,12 +40,10 @@ def in_key_ranges(df: DataFrame, key: str, size: Column, shard_bytes: int) -> Da
 
     @F.pandas_udf("int")
     def shard_of(values: pd.Series) -> pd.Series:
-        known = values.notna().to_numpy()
-        found = np.zeros(len(values), dtype=np.int32)
-        found[known] = np.searchsorted(limits, values[known].astype("int64"), side="right")
-        return pd.Series(found)
+        return pd.Series(np.searchsorted(limits, values, side="right").astype(np.int32))
 
-    numbered = df.withColumn("shard", shard_of(F.col(key).cast("long")))
+    # Without nulls, which would turn the whole batch's keys into floats.
+    numbered = df.withColumn("shard", shard_of(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))))
     return numbered.repartitionById(len(limits) + 1, "shard").sortWithinPartitions(key, *(c for c in df.columns if c != key))
 
 

@@ -25,29 +25,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
 from .graph import components
 
-_SKETCH_BITS = 22
+_SKETCH_BITS = 20
 _BLOCKS = 16
+_TASKS_PER_BRANCH = 64
 _BITMAP_BITS = 1024
 _SHORT = 5
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> bytes:
-        value = xxhash.xxh64_digest(word)
-        if len(self) < 300_000:
-            self[word] = value
-        return value
-
-
-_hash_of = _WordHashes()
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(29))
@@ -61,7 +52,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return np.zeros(0, dtype=np.uint64)
-    hashes = np.frombuffer(b"".join(map(_hash_of.__getitem__, found)), dtype=np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, found)), dtype=np.uint64)
     span = min(words, len(hashes))
     code = np.full(len(hashes) - span + 1, span, dtype=np.uint64)
     for j in range(span):
@@ -70,11 +61,13 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def count_sketch(rows: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.ndarray]]) -> np.ndarray:
-    """How often hashes fall into each of 2**22 entries; ``hashes`` gives those of a batch.
+    """About how often hashes fall into each of 2**20 entries; ``hashes`` gives those of a batch.
 
-    A task's counts are cut off at 255, so that what tasks send stays small.
+    Tasks send a byte for each entry, on a logarithmic scale. These are added up
+    in a tree, so that no task adds more than a branch of them at first.
     """
     size = 1 << _SKETCH_BITS
+    shift = np.uint64(64 - _SKETCH_BITS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size, dtype=np.int64)
@@ -83,26 +76,31 @@ def count_sketch(rows: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.n
             for found in hashes(batch):
                 waiting.append(found)
                 n += len(found)
-                if n > 1 << 21:
-                    total += np.bincount(np.concatenate(waiting) >> np.uint64(64 - _SKETCH_BITS), minlength=size)
+                if n > 1 << 19:
+                    total += np.bincount(np.concatenate(waiting) >> shift, minlength=size)
                     waiting, n = [], 0
             if n:
-                total += np.bincount(np.concatenate(waiting) >> np.uint64(64 - _SKETCH_BITS), minlength=size)
-        parts = np.minimum(total, 255).astype(np.uint8).reshape(_BLOCKS, -1)
-        yield pd.DataFrame({"block": range(_BLOCKS), "counts": [p.tobytes() for p in parts]})
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch["block"], batch["counts"]):
-                sums[block] = sums.get(block, np.uint32(0)) + np.frombuffer(counts, dtype=np.uint8).astype(np.uint32)
-        yield pd.DataFrame({"block": [*sums], "counts": [s.tobytes() for s in sums.values()]})
-
-    schema = "block int, counts binary"
-    summed = rows.mapInPandas(count, schema).repartition(_BLOCKS, "block").mapInPandas(add, schema)
-    total = np.zeros((_BLOCKS, size // _BLOCKS), dtype=np.uint32)
+                total += np.bincount(np.concatenate(waiting) >> shift, minlength=size)
+        parts = np.ceil(np.log2(total + 1.0) * 5).astype(np.uint8).reshape(_BLOCKS, -1)
+        filled = [(TaskContext.get().partitionId() // _TASKS_PER_BRANCH, block, part.tobytes()) for block, part in enumerate(parts) if part.any()]
+        yield pd.DataFrame(filled, columns=["branch", "block", "counts"])
+
+    def add(decode: Callable[[bytes], np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums: dict[tuple[int, int], np.ndarray] = {}
+            for batch in batches:
+                for branch, block, counts in zip(batch["branch"], batch["block"], batch["counts"]):
+                    sums[branch, block] = sums.get((branch, block), 0.0) + decode(counts)
+            yield pd.DataFrame([(*key, total.tobytes()) for key, total in sums.items()], columns=["branch", "block", "counts"])
+
+        return added
+
+    schema = "branch int, block int, counts binary"
+    branches = rows.mapInPandas(count, schema).repartition("branch", "block").mapInPandas(add(lambda c: np.exp2(np.frombuffer(c, np.uint8) / 5) - 1), schema)
+    summed = branches.withColumn("branch", F.lit(0)).repartition(_BLOCKS, "block").mapInPandas(add(np.frombuffer), schema)
+    total = np.zeros((_BLOCKS, size // _BLOCKS), dtype=np.float32)
     for row in summed.collect():
-        total[row.block] = np.frombuffer(row.counts, dtype=np.uint32)
+        total[row.block] = np.frombuffer(row.counts)
     return total.ravel()
 
 
@@ -128,14 +126,15 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     parity = np.bincount(codes & np.uint64(_BITMAP_BITS - 1), minlength=_BITMAP_BITS) & 1
                     if own in posted:
                         prefix = prefix[:0]
-                    elif len(posted) < 1_000_000:
+                    elif len(posted) < 100_000:
                         posted.add(own)
                     found.append((own, len(codes), float(np.log1p(common).mean()) if len(codes) else 0.0, np.packbits(parity.astype(np.uint8)).view(np.int64), prefix.view(np.int64)))
                 frame = pd.DataFrame(found, columns=["set_id", "n", "typical", "bitmap", "prefix"])
-                frame.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())
+                frame.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield frame
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rows, "doc_id long, set_id long, n long, typical double, bitmap array<long>, prefix array<long>")
+    sets = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(rows, "doc_id string, set_id long, n long, typical double, bitmap array<long>, prefix array<long>")
+    return sets.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _short(codes: np.ndarray) -> bytes:
@@ -168,7 +167,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     the document stands alone.
     """
     described = stored(describe(docs, words, percent), "text-sets")
-    facts = described.where("n > 0").select("set_id", "n", "bitmap").dropDuplicates(["set_id"])
+    # Stored, as are other sides of joins, so that Spark may split the many rows that meet one set.
+    facts = stored(described.where("n > 0").select("set_id", "n", "bitmap").dropDuplicates(["set_id"]), "set-facts")
     # Classes of about equal size: similar sets lie in the same or in neighbouring ones.
     size_block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     posts = described.select("set_id", "n", "typical", F.posexplode("prefix").alias("place", "shingle"))
@@ -227,18 +227,19 @@ def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, words: in
     # The sets of these pairs, made again from the texts; the sketch only spares most other texts the work.
     needed = stored(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct(), "needed")
     owners = described.select("doc_id", "set_id").join(needed, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    ids = lambda values: _mixed(values.fillna(0).astype("int64").to_numpy().view(np.uint64))
-    wanted = docs.sparkSession.sparkContext.broadcast(count_sketch(owners.select("doc_id"), lambda batch: iter([ids(batch["doc_id"])])) > 0)
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    ids = lambda batch: batch["id_hash"].to_numpy().view(np.uint64)
+    wanted = docs.sparkSession.sparkContext.broadcast(count_sketch(owners.select(id_hash), lambda batch: iter([ids(batch)])) > 0)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chosen = batch["text"][wanted.value[ids(batch["doc_id"]) >> np.uint64(64 - _SKETCH_BITS)]].tolist()
+            chosen = batch["text"][wanted.value[ids(batch) >> np.uint64(64 - _SKETCH_BITS)]].tolist()
             for at in range(0, len(chosen), 500):
                 found = [shingles(t, words) for t in chosen[at : at + 500]]
                 yield pd.DataFrame({"set_id": [set_id(c) for c in found], "codes": [_short(c) for c in found]})
 
-    codes = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(read, "set_id long, codes binary")
-    codes = codes.dropDuplicates(["set_id"])
+    codes = docs.select(F.col("doc_id").cast("long"), "text").select(id_hash, "text").mapInPandas(read, "set_id long, codes binary")
+    codes = stored(codes.join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), "set-codes")
 
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -68,22 +68,31 @@ def _shown_bytes() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Encodes texts; remembers the ids of up to ``most_words`` words."""
+    """Encodes texts as the ``tokenizers`` library does; remembers the ids of up to ``most_words`` words.
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    A special token's name in a text gives that token, which is the library's default.
+    """
+
+    def __init__(self, path: str, most_words: int = 50_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = _WordIds(json.loads(self._tokenizer.to_str()), most_words)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
+        folded = text.lower()
+        if any(name in folded for name in self._special):
+            return self._whole(text)
         try:
             words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else [text]
             return b"".join(map(self._words.__getitem__, words))
         except _NotLatin:
-            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self._whole(text)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -157,14 +157,15 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_bytes
         with committed_file(folder, name) as out:
             writer = _Writer(out)
             while first is not None:
-                for doc_id, text in zip(first["doc_id"].astype("Int64"), first["text"]):
-                    writer.add(None if doc_id is pd.NA else int(doc_id), np.frombuffer(encode(text) + end, dtype="<u4"))
+                for doc_id, text in zip(first["doc_id"], first["text"]):
+                    writer.add(None if doc_id is None else int(doc_id), np.frombuffer(encode(text) + end, dtype="<u4"))
                 first = next(batches, None)
             writer.close()
         yield pd.DataFrame({"shard": [shard], "name": [name], "ids": [writer.total]})
 
     ordered = in_key_ranges(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)) + 8, shard_bytes)
-    return commit(ordered.mapInPandas(files, "shard int, name string, ids long"), folder)
+    # As text, since pandas would make floats of ids beside nulls.
+    return commit(ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(files, "shard int, name string, ids long"), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,7 @@ def write(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", rev
         if first is None:
             return
         shard = int(first["shard"].iloc[0])
-        rows = (row for batch in chain([first], batches) for row in batch.astype({"page_id": "Int64", "newest": "Int64"}).itertuples(index=False))
+        rows = (row for batch in chain([first], batches) for row in batch.itertuples(index=False))
         row, part = next(rows), 0
         while row is not None:
             name = f"part-{shard:06d}-{part:04d}.warc.gz"
@@ -94,7 +94,7 @@ def write(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", rev
                 size = out.write(record("warcinfo", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>", date, {"WARC-Filename": name, "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n"))
                 count = 0
                 while row is not None and (size < roll_bytes or not count):
-                    page_id, newest = (None if x is pd.NA else int(x) for x in (row.page_id, row.newest))
+                    page_id, newest = (None if x is None else int(x) for x in (row.page_id, row.newest))
                     digest = base64.b32encode(bytes.fromhex(row.sha1)).decode()
                     payload = None if row.html is None else row.html.encode()
                     size += out.write(_page_record(page_id, row.url, payload, row.size, digest, newest, date))
@@ -104,7 +104,8 @@ def write(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", rev
             part += 1
 
     ordered = in_key_ranges(linked, "page_id", F.octet_length(F.coalesce("html", F.lit(""))) + 500, shard_bytes)
-    return commit(ordered.mapInPandas(files, "shard int, name string, records long, bytes long"), folder)
+    as_text = {name: F.col(name).cast("string") for name in ("page_id", "newest")}  # pandas would make floats of ids beside nulls
+    return commit(ordered.withColumns(as_text).mapInPandas(files, "shard int, name string, records long, bytes long"), folder)
 
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -163,4 +164,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "html"]
-    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype({"payload_bytes": "int64", "page_id": "Int64", "refers_to": "Int64"})

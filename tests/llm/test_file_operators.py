@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from impressa.llm import html_extraction, packing, token_files, vector_search, warc
+from impressa.llm import decontamination, html_extraction, packing, similar_texts, token_files, vector_search, warc
 from impressa.llm.text_encoder import TextEncoder
 from impressa.session import ship_package
 
@@ -26,14 +26,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(folder, name)
 
 
-TEXTS = ["", "a  b", "a \n b", " a ", "\n", "a\n\nb", "x\t y\t\n", "It's o.k.  Yes!\n\n\nNo", "<|endoftext|> hi", "\0a b", "á ́b", "Straße İstanbul ΑΣ. 12.5,", "\r\nq\r", "　 u\xa0v", "The cat. The CAT, the cats!"]
+TEXTS = ["", "a  b", "a \n b", " a ", "\n", "a\n\nb", "x\t y\t\n", "It's o.k.  Yes!\n\n\nNo", "<|endoftext|> hi", "you<|EndOfText|>", "<|startoftext|>", "\0a b", "á ́b", "Straße İstanbul ΑΣ. 12.5,", "\r\nq\r", "　 u\xa0v", "The cat. The CAT, the cats!"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_equals_the_tokenizer(name):
     path = tokenizer_file(name)
     whole, ours = Tokenizer.from_file(path), TextEncoder(path)
-    whole.encode_special_tokens = True
     pick = random.Random(2)
     texts = TEXTS + ["".join(pick.choices(TEXTS + [" the", ".", "\n", "'s", " Ab"], k=6)) for _ in range(400)]
     for text in texts * 2:
@@ -145,3 +144,21 @@ def test_nearest_vectors_equal_comparing_all(spark):
         hits += len(set(best) & set(near["vec_id"]))
     assert found["query_id"].nunique() == 15 and hits >= 0.9 * 75
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_null_one(spark, scratch_dir):
+    big = [(1 << 60) + 1, (1 << 60) + 3, None]
+    texts = ["first of three texts that are unlike", "here the second one, made of other words", "and at last a third without any id"]
+    docs = spark.createDataFrame(list(zip(big, texts)), "doc_id long, text string").coalesce(1)
+    ids = lambda found, name="doc_id": sorted((r[name] for r in found.collect()), key=lambda i: i or 0)
+    expected = [None, *big[:2]]
+    assert ids(similar_texts.link_similar(docs)) == ids(similar_texts.link_similar(docs), "component_id") == expected
+    assert ids(decontamination.find_leaks(docs, docs.selectExpr("doc_id as item_id", "text"))) == expected
+    assert ids(packing.place(packing.cut(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0))) == expected
+    token_files.write(docs, scratch_dir + "/ids", tokenizer_file("word_bpe_49k.json"), end_id=1)
+    assert ids(token_files.read(spark, scratch_dir + "/ids")) == expected
+    pages = docs.selectExpr("doc_id as page_id", "'http://a.example' as url", "text as html")
+    again = pages.where("page_id is null or page_id % 4 = 1").selectExpr("page_id - 1 as page_id", "url", "html")
+    warc.write(pages.union(again), scratch_dir + "/archive")
+    found = {(r.page_id, r.refers_to) for r in warc.read(spark, scratch_dir + "/archive").collect()}
+    assert found == {(None, None), (big[0], None), (big[1], None), (big[0] - 1, big[0])}

@@ -166,3 +166,10 @@ def test_common_subsequence_equals_the_usual_table():
             for j, y in enumerate(b):
                 row.append(above[j] + 1 if x == y else max(row[-1], above[j + 1]))
         assert decontamination.common_in_order(a, b) == row[-1]
+
+
+def test_short_and_unspaced_items_are_found_as_they_stand(spark):
+    items = [(1, "red barn"), (2, "Zeppelin"), (3, "今日はとても良い天気です"), (4, "?!")]
+    docs = [(1, "We saw a Red Barn there."), (2, "a red old barn, zeppelins"), (3, "the zeppelin, the zeppelin"), (4, "彼は「今日はとても良い天気です」と言った"), (5, "今日は寒い")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (4, 3)}
