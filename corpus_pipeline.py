@@ -31,9 +31,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark; each is judged by its text, with or without an id."""
+    """Documents that hold no passage of the benchmark; each is judged by its text, with or without an id.
+
+    Passages of fewer than five words stand in many clean documents and decide nothing here.
+    """
     text_key = F.sha2("text", 256)
-    leaks = decontamination.find_leaks(docs.select(text_key.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaks = decontamination.find_leaks(docs.select(text_key.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"), shortest=5)
     found = leaks.select(F.col("doc_id").alias("leaking")).distinct()
     return docs.join(found, text_key == found["leaking"], "left_anti")
 
@@ -49,7 +52,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids, in pieces, and where each piece stands in training sequences of 2,048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.place(packing.cut(docs, tokenizer, end_id=0), expected=docs.count())
+    return packing.place(packing.cut(docs, tokenizer, end_id=0))
 
 
 STAGES = [
