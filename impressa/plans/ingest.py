@@ -9,7 +9,7 @@ Steps, each repeatable, in order:
 
 1. ``fixed``: the batch id and its file list are written as a manifest;
 2. ``partial``: the batch rollup is stored under the batch id;
-3. ``serving``: the touched days of the serving table are recomputed;
+3. ``serving``: the touched days of the serving table are recomputed and switched at once;
 4. ``archive``: files not yet archived are written, one partition each;
 5. ``done``: the files are recorded as done and the batch is finished.
 
@@ -163,14 +163,9 @@ class IngestJob:
         totals = counts.first()
         has_rows = totals["impressions"] > 0
 
-        # 2 and 3: partial rollup, then the touched days of the serving table.
-        if has_rows and not self.serving.is_committed(batch_id):
-            self.serving.adopt()
-            days = self.serving.write_partial(batch_id, rollup)
-            self._stop("partial", stop_after)
-            self.serving.refresh_days(days, batch_id)
-            self.serving.commit(batch_id)
-        else:
+        # 2 and 3: the rollup, stored and then made part of the serving table in one step.
+        loaded = has_rows and self.serving.apply(batch_id, rollup, stored=lambda: self._stop("partial", stop_after))
+        if not loaded:
             self._stop("partial", stop_after)
         self._stop("serving", stop_after)
 

@@ -7,14 +7,19 @@ returns the resulting table. The input folder is only read.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impressa.operators import records
+from impressa.operators.rollup import daily_rollup
 from impressa.plans import reports
 from impressa.plans.ingest import IngestJob, StopAfterStep, log_files
 from impressa.schema import SERVING_COLUMNS
 from impressa.session import scratch_path
 from impressa.sinks.archive import ArchiveStore, archive_records
+from impressa.sinks.files import path_exists
 from impressa.sinks.ledger import KEY, KeyedLedger
 from impressa.sinks.serving import ServingStore
 from impressa.sources.json_values import scan_values
@@ -25,45 +30,46 @@ def ingest_job(spark: SparkSession, root: str, archive: DataFrame | None = None,
     """An ingest job over a tables folder, in a new warehouse seeded from it."""
     t = LogTables(spark, root)
     job = IngestJob(spark, scratch_path(spark, "ingest"), t.landing_files, t.lines_of, **kw)
-    job.serving.adopt(t.serving_rollup)
+    job.serving.take_over(t.path("serving_rollup"))
     job.archive.seed(t.archive_rows if archive is None else archive)
     return job
 
 
+def _serving(job: IngestJob) -> DataFrame:
+    job.serving.merge_repeated_keys()
+    return job.serving.read()
+
+
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     job = ingest_job(spark, root)
-    job.serving.adopt()
     job.run()
-    return job.serving.read()
+    return _serving(job)
 
 
 def resume_incremental_ingest(spark: SparkSession, root: str, stop_after: str = "serving") -> DataFrame:
     job = ingest_job(spark, root)
-    job.serving.adopt()
     try:
         job.run(stop_after=stop_after)
     except StopAfterStep:
         pass
     job.run()
     job.run()
-    return job.serving.read()
+    return _serving(job)
 
 
 def replay_ingest(spark: SparkSession, root: str) -> DataFrame:
     job = ingest_job(spark, root)
-    job.serving.adopt()
     first = job.run()
     job.run()
     if first is not None:
         job.replay(first)
-    return job.serving.read()
+    return _serving(job)
 
 
 def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
     job = ingest_job(spark, root)
-    job.serving.adopt()
     job.catch_up()
-    return job.serving.read()
+    return _serving(job)
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,13 +106,16 @@ def archive_new_files(spark: SparkSession, root: str) -> DataFrame:
 def _store(spark: SparkSession, root: str) -> ServingStore:
     t = LogTables(spark, root)
     store = ServingStore(spark, scratch_path(spark, "serving"))
-    store.create(t.serving_rollup.select(*SERVING_COLUMNS))
+    store.take_over(t.path("serving_rollup"))
     return store
 
 
 def create_rollup_table(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, root)
-    store.create()
+    """The serving table of the folder, left as it is; a new, empty one if the folder has none."""
+    t = LogTables(spark, root)
+    if path_exists(spark, t.path("serving_rollup")):
+        return t.serving_rollup.select(*SERVING_COLUMNS)
+    store = ServingStore(spark, scratch_path(spark, "serving"))
     store.create()
     return store.read()
 
@@ -139,6 +148,41 @@ def renormalize_serving_terms(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
+def _store_with_batches(spark: SparkSession, root: str) -> tuple[ServingStore, LogTables]:
+    t = LogTables(spark, root)
+    store = _store(spark, root)
+    store.import_batches(t.rollup_partials, t.batch_commits)
+    return store, t
+
+
+def withdraw_batch(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Take one loaded batch out of the serving table: ``batch_id``, or the one with the greatest id."""
+    store, t = _store_with_batches(spark, root)
+    if batch_id is None:
+        batch_id = t.rollup_partials.join(t.batch_commits, "batch_id", "left_semi").agg(F.max("batch_id")).first()[0]
+    store.withdraw(str(batch_id))
+    return store.read()
+
+
+def serving_compaction(spark: SparkSession, root: str, cutoff: str = "2024-08-25 00:00:00 UTC") -> DataFrame:
+    """Fold batches whose last commit lies before ``cutoff`` into the base; returns all rows the store then keeps."""
+    store, t = _store_with_batches(spark, root)
+    commits = t.batch_commits.groupBy("batch_id").agg(F.max("committed_at").alias("last"))
+    settled = commits.where(F.col("last") < F.lit(cutoff).cast("timestamp"))
+    store.fold([str(r.batch_id) for r in settled.select("batch_id").collect()])
+    return store.contents().withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def rebuild_serving_days(spark: SparkSession, root: str, first_day: str = "2024-08-10", last_day: str = "2024-08-16") -> DataFrame:
+    """Roll these days up again from all log files and put the result in the place of what the table has for them."""
+    t = LogTables(spark, root)
+    store = _store(spark, root)
+    rollup = daily_rollup(records.impressions(scan_values(t.lines_of(log_files(t.landing_files)))))
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    store.replace_days([first + timedelta(days=n) for n in range((last - first).days + 1)], rollup)
+    return store.read()
+
+
 def _ledger(spark: SparkSession, root: str) -> tuple[KeyedLedger, LogTables]:
     t = LogTables(spark, root)
     ledger = KeyedLedger(spark, scratch_path(spark, "ledger"))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -23,7 +24,7 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 def refuse_skipped(spark: SparkSession, folder: str) -> None:
     """Fail if ``folder`` holds log files that Spark's readers would skip for a leading underscore or dot."""
-    fs, p = _fs_path(spark, f"{folder}/[_.]*.json.gz")
+    fs, p = hadoop_path(spark, f"{folder}/[_.]*.json.gz")
     names = sorted(str(s.getPath().getName()) for s in fs.globStatus(p) or [])
     if names:
         raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename them first: {', '.join(names[:20])}")
@@ -31,7 +32,7 @@ def refuse_skipped(spark: SparkSession, folder: str) -> None:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
-    fs, p = _fs_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))

@@ -1,45 +1,58 @@
-"""The serving table: a replay-safe, day-partitioned Parquet rollup.
-
-Layout under the store's folder::
-
-    serving/day=.../            the table users read, partitioned by local day
-    base/day=.../               rows the table held before this store managed it
-    partials/batch_id=<id>/day=.../   each loaded batch's own rollup
-    commits/batch_id=<id>/      one row per committed batch
-
-The merge rule (greatest depth, summed counts) adds counts, so applying a batch
-twice would double count. Instead each batch's rollup is stored once under its
-id (a rerun overwrites it with the same rows), and the serving rows of the days
-the batch touches are recomputed from ``base`` and the committed partials of those days,
-then written with dynamic partition overwrite. Days the batch does not touch
-are not rewritten, no step overwrites what it reads, and any step can be
-repeated after a failure. A null ``max_position`` becomes 0 only in the
-serving rows, after all partials are merged, so batch boundaries never change
-the result.
+"""The serving table: a day-partitioned Parquet rollup that changes in one step.
+
+Rows are written once, into folders that are never changed, and a small snapshot
+file tells which of them count. Every change, be it a new batch, a withdrawal or a
+repair, writes its rows first and then adds the next snapshot under its final name.
+Stopped at any moment, it leaves the table as it was, and days that a change does
+not touch keep their files. Layout under the store's folder::
+
+    snapshots/000000012.json                 which folders count, for each day and batch
+    serving/version=<v>/day=.../             the rows that users read
+    base/version=<v>/day=.../                rows that belong to no stored batch
+    batches/version=<v>/batch_id=.../day=... each batch's own rollup
+
+The merge rule (greatest depth, summed counts) adds counts, so applying a batch twice
+would double count. Instead each batch's rollup is stored once under its id, and the
+serving rows of the days it touches are computed anew from the base and all batches of
+those days. That also allows taking a batch out again, which subtracting could not do
+for the depth. A null ``max_position`` becomes 0 only in the serving rows, after
+merging, so batch boundaries never change the result.
+
+An existing Parquet table is taken over where it lies. Superseded folders stay until
+the storage's own retention removes them, so running readers are not disturbed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from impressa.functions.logtime import LOCAL_ZONE
 from impressa.functions.tones import standardize_tones
-from impressa.operators.rollup import serving_rows, with_day
-from impressa.schema import ROLLUP_COLUMNS, ROLLUP_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
-from impressa.session import checkpoint_root
-from impressa.sinks.files import is_written, path_exists
+from impressa.operators.rollup import merge_rollups, serving_rows, with_day
+from impressa.schema import KEY, ROLLUP_COLUMNS, SERVING_COLUMNS, SERVING_SCHEMA
+from impressa.sinks.snapshots import Snapshots
 
+_IN_PLACE = "in place"
+_EMPTY = {"existing": None, "keys_merged": False, "serving": {}, "base": {}, "batches": {}, "folded": []}
 
-def day_filter(days: list) -> F.Column:
-    """Predicate selecting the given days; ``None`` stands for the null day."""
-    known = [d for d in days if d is not None]
-    cond = F.col("day").isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("day").isNull()
-    return cond
+
+def day_key(day: date | None) -> str:
+    """A day as snapshots name it; the null day is ''."""
+    return "" if day is None else day.isoformat()
+
+
+def on_days(keys: Iterable[str]) -> Column:
+    """Whether ``day`` is one of the days with these names."""
+    keys = set(keys)
+    known = F.col("day").isin([date.fromisoformat(k) for k in sorted(keys) if k]) if keys - {""} else F.lit(False)
+    return F.coalesce(known, F.lit(False)) | F.col("day").isNull() if "" in keys else known
 
 
 class ServingStore:
@@ -47,142 +60,232 @@ class ServingStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.zone = zone
-        self.serving_path = f"{self.path}/serving"
-        self.base_path = f"{self.path}/base"
-        self.partials_path = f"{self.path}/partials"
-        self.commits_path = f"{self.path}/commits"
+        self.snapshots = Snapshots(spark, f"{self.path}/snapshots", _EMPTY)
 
     # -------------------------------------------------------------- table
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.serving_path)
+        return self.snapshots.exist()
+
+    def create(self) -> bool:
+        """Create an empty table unless there is one; returns whether it was created."""
+        if self.exists():
+            return False
+        self.snapshots.add(self.snapshots.latest())
+        return True
 
-    def create(self, rows: DataFrame | None = None) -> bool:
-        """Create the table if it does not exist; an existing table is left alone.
+    def take_over(self, table: str) -> bool:
+        """Make the Parquet table at this path the content of a new store, without copying it.
 
-        ``rows`` are the initial content (for adopting an existing table);
-        without them the table is created empty with the serving columns,
-        partitioned by day. Returns whether the table was created.
+        The table has the columns of a rollup; nobody else may change it from then on.
         """
         if self.exists():
             return False
-        if rows is None:
-            # One file without rows, so that any reader finds the columns.
-            self.spark.createDataFrame([], SERVING_SCHEMA).write.mode("errorifexists").parquet(self.serving_path)
-            return True
-        rows.select(*SERVING_COLUMNS).write.mode("errorifexists").partitionBy("day").parquet(self.serving_path)
+        state = self.snapshots.latest()
+        state["existing"] = table
+        days = [day_key(r.day) for r in self._existing(state).select("day").distinct().collect()]
+        state["base"] = dict.fromkeys(days, _IN_PLACE)
+        state["serving"] = dict(state["base"])
+        self.snapshots.add(state)
         return True
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], SERVING_SCHEMA)
-        return self.spark.read.schema(SERVING_SCHEMA).parquet(self.serving_path).select(*SERVING_COLUMNS)
+        """The serving table as the latest snapshot has it."""
+        state = self.snapshots.latest()
+        return self._rows(state, "serving", state["serving"]).select(*SERVING_COLUMNS)
 
-    def _base(self) -> DataFrame:
-        return self.spark.read.schema(SERVING_SCHEMA).parquet(self.base_path)
+    def contents(self) -> DataFrame:
+        """All that the store keeps: the base's rows, with a null ``batch_id``, and those of every stored batch."""
+        state = self.snapshots.latest()
+        base = self._rows(state, "base", state["base"]).select(F.lit(None).cast("string").alias("batch_id"), *SERVING_COLUMNS)
+        return base.unionByName(self._batch_rows(state["batches"]).select("batch_id", *SERVING_COLUMNS))
 
-    def adopt(self, rows: DataFrame | None = None) -> None:
-        """Take the table's rows (or ``rows``) as the base, once, and merge repeated keys.
+    # ------------------------------------------------------------ batches
 
-        Earlier loads may have left a key twice; after adoption every key is
-        one row. Runs only when no base exists yet.
-        """
-        if is_written(self.spark, self.base_path):
-            return
-        if rows is None:
-            self.create()
-            rows = self.read()
-        current = with_day(rows.select(*ROLLUP_COLUMNS), self.zone)
-        current.write.mode("overwrite").partitionBy("day").parquet(self.base_path)
-        merged = serving_rows(self._base(), self.zone)
-        self._write_days(merged, self.serving_path)
-
-    def standardize_terms(self) -> list:
-        """Standardise the search terms of the base, and so of later batches' days too.
-
-        Only days with a term that changes are rewritten; returns them.
-        """
-        self.adopt()
-        term = standardize_tones(F.col("search_term"))
-        repaired = self._base().withColumn("repaired", term)
-        days = [r[0] for r in repaired.where(~F.col("repaired").eqNullSafe(F.col("search_term"))).select("day").distinct().collect()]
-        if days:
-            rows = repaired.where(day_filter(days)).withColumn("search_term", F.col("repaired"))
-            checkpoint_root(self.spark)
-            self._write_days(rows.select(*SERVING_COLUMNS).checkpoint(), self.base_path)
-            self.refresh_days(days)
-        return days
+    def is_loaded(self, batch_id: str) -> bool:
+        state = self.snapshots.latest()
+        return batch_id in state["folded"] or state["batches"].get(batch_id, {}).get("loaded", False)
 
-    # ------------------------------------------------------------ batches
+    def apply(self, batch_id: str, rollup: DataFrame, stored: Callable[[], None] = lambda: None) -> bool:
+        """Merge a batch's rollup into the table; a batch that is loaded already changes nothing.
 
-    def committed_ids(self) -> DataFrame:
-        if not path_exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], "batch_id string")
-        return self.spark.read.schema("batch_id string").parquet(self.commits_path)
+        ``stored`` is called once the rollup is written but not yet part of the
+        table. Returns whether the batch was applied.
+        """
+        if self.is_loaded(batch_id):
+            return False
+        added = self._store_batches(rollup.select(*ROLLUP_COLUMNS, F.lit(batch_id).alias("batch_id")))
+        stored()
+        state = self.snapshots.latest()
+        state["batches"] |= added or {batch_id: {"version": None, "days": [], "loaded": True}}
+        self._refresh(state, added[batch_id]["days"] if added else [])
+        self.snapshots.add(state)
+        return True
 
-    def is_committed(self, batch_id: str) -> bool:
-        return not self.committed_ids().where(F.col("batch_id") == batch_id).isEmpty()
+    def import_batches(self, rollups: DataFrame, loaded: DataFrame) -> None:
+        """Add the stored rollups of many batches, by ``batch_id``, at once; those named in ``loaded`` count in the table."""
+        added = self._store_batches(rollups.select(*ROLLUP_COLUMNS, F.col("batch_id").cast("string")))
+        known = {r.batch_id for r in loaded.select(F.col("batch_id").cast("string")).distinct().collect()}
+        state = self.snapshots.latest()
+        for batch_id, batch in added.items():
+            batch["loaded"] = batch_id in known
+        state["batches"] |= added
+        self._refresh(state, {day for batch in added.values() if batch["loaded"] for day in batch["days"]})
+        self.snapshots.add(state)
+
+    def withdraw(self, batch_id: str) -> bool:
+        """Take a batch out of the table again; the days it touched get what the other loads give.
+
+        Returns whether it was loaded. It may be loaded again later. A batch that
+        was folded into the base can't be told apart from it any more.
+        """
+        state = self.snapshots.latest()
+        if batch_id in state["folded"]:
+            raise ValueError(f"batch {batch_id} was folded into the base; rebuild its days instead")
+        batch = state["batches"].pop(batch_id, None)
+        if batch is None or not batch["loaded"]:
+            return False
+        self._refresh(state, batch["days"])
+        self.snapshots.add(state)
+        return True
 
-    def write_partial(self, batch_id: str, rollup: DataFrame) -> list:
-        """Store a batch's rollup under its id; returns the days it touches."""
-        target = f"{self.partials_path}/batch_id={batch_id}"
-        with_day(rollup.select(*ROLLUP_COLUMNS), self.zone).write.mode("overwrite").partitionBy("day").parquet(
-            target
-        )
-        return self.partial_days(batch_id)
+    def fold(self, batch_ids: Iterable[str]) -> list[str]:
+        """Merge stored batches into the base, so that later changes read less; returns those folded.
 
-    def partial_days(self, batch_id: str) -> list:
-        target = f"{self.partials_path}/batch_id={batch_id}"
-        if not is_written(self.spark, target):
+        The serving table stays as it is, as do all days that these batches don't
+        touch. Their ids are remembered, so that they are never loaded again.
+        """
+        state = self.snapshots.latest()
+        chosen = {b: state["batches"][b] for b in batch_ids if state["batches"].get(b, {}).get("loaded")}
+        if not chosen:
             return []
-        days = self.spark.read.schema(with_day_schema()).parquet(target).select("day").distinct()
-        return [r[0] for r in days.collect()]
+        days = {day for batch in chosen.values() for day in batch["days"]}
+        base = self._rows(state, "base", _of(state["base"], days)).select(*ROLLUP_COLUMNS)
+        merged = merge_rollups(base.unionByName(self._batch_rows(chosen).select(*ROLLUP_COLUMNS)))
+        self._replace(state, "base", days, with_day(merged, self.zone))
+        for batch_id in chosen:
+            del state["batches"][batch_id]
+        state["folded"] += sorted(chosen)
+        self.snapshots.add(state)
+        return sorted(chosen)
+
+    # ------------------------------------------------------------- repairs
+
+    def replace_days(self, days: Iterable[date | None], rollup: DataFrame) -> None:
+        """Put the rows that ``rollup`` has for these days in the place of all that was loaded for them.
+
+        Batches loaded before count no more on these days; later ones add to them.
+        """
+        keys = {day_key(day) for day in days}
+        state = self.snapshots.latest()
+        rows = with_day(rollup.select(*ROLLUP_COLUMNS), self.zone).where(on_days(keys))
+        self._replace(state, "base", keys, rows)
+        for batch in state["batches"].values():
+            batch["days"] = [day for day in batch["days"] if day not in keys]
+        self._refresh(state, keys, merge_keys=False)
+        self.snapshots.add(state)
+
+    def merge_repeated_keys(self) -> None:
+        """Merge keys that the table taken over has more than once, unless a batch has led to that already."""
+        state = self.snapshots.latest()
+        if not state["keys_merged"]:
+            self._refresh(state, [])
+            self.snapshots.add(state)
+
+    def standardize_terms(self) -> list[date | None]:
+        """Standardise the search terms of the base; returns the days that had others and were rewritten."""
+        state = self.snapshots.latest()
+        rows = self._rows(state, "base", state["base"]).withColumn("standard", standardize_tones(F.col("search_term")))
+        days = [r.day for r in rows.where(~F.col("standard").eqNullSafe(F.col("search_term"))).select("day").distinct().collect()]
+        keys = [day_key(day) for day in days]
+        if keys:
+            self._replace(state, "base", keys, rows.where(on_days(keys)).withColumn("search_term", F.col("standard")).drop("standard"))
+        if keys or not state["keys_merged"]:
+            self._refresh(state, keys)
+            self.snapshots.add(state)
+        return days
 
-    def refresh_days(self, days: list, batch_id: str | None = None) -> None:
-        """Recompute the serving rows of ``days`` from the base, the committed partials and that of ``batch_id``."""
+    # ------------------------------------------------------------- folders
+
+    def _refresh(self, state: dict, days: Iterable[str], merge_keys: bool = True) -> None:
+        """Compute the serving rows of ``days`` anew, and once those of all days where a key of the base repeats."""
+        days = set(days)
+        if merge_keys and not state["keys_merged"]:
+            days |= self._repeated_key_days(state)
+            state["keys_merged"] = True
         if not days:
             return
-        cond = day_filter(days)
-        parts = [self._base().where(cond).select(*ROLLUP_COLUMNS)]
-        if path_exists(self.spark, self.partials_path):
-            counted = self.committed_ids()
-            if batch_id is not None:
-                counted = counted.union(self.spark.createDataFrame([(batch_id,)], "batch_id string")).distinct()
-            schema = with_day_schema().add("batch_id", "string")
-            partials = self.spark.read.schema(schema).parquet(self.partials_path).join(counted, "batch_id", "left_semi")
-            parts.append(partials.where(cond).select(*ROLLUP_COLUMNS))
-        merged = serving_rows(reduce(DataFrame.unionByName, parts), self.zone)
-        self._write_days(merged, self.serving_path)
-
-    def _write_days(self, rows: DataFrame, path: str) -> None:
-        (
-            rows.select(*SERVING_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(path)
-        )
-
-    def commit(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
-            f"{self.commits_path}/batch_id={batch_id}"
+        loaded = {b: batch | {"days": [d for d in batch["days"] if d in days]} for b, batch in state["batches"].items() if batch["loaded"]}
+        parts = self._rows(state, "base", _of(state["base"], days)).select(*ROLLUP_COLUMNS).unionByName(self._batch_rows(loaded).select(*ROLLUP_COLUMNS))
+        self._replace(state, "serving", days, serving_rows(parts, self.zone))
+
+    def _repeated_key_days(self, state: dict) -> set[str]:
+        rows = self._rows(state, "base", state["base"])
+        repeated = rows.groupBy("day", *KEY).count().where("count > 1").select("day").distinct()
+        return {day_key(r.day) for r in repeated.collect()}
+
+    def _replace(self, state: dict, kind: str, days: Iterable[str], rows: DataFrame) -> None:
+        """Write ``rows`` to a new folder and let the state take ``days`` from there."""
+        version = uuid.uuid4().hex
+        path = f"{self.path}/{kind}/version={version}"
+        rows.select(*SERVING_COLUMNS).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        written = self.snapshots.partitions(path)
+        for day in days:
+            state[kind].pop(day, None)
+            if day in written:
+                state[kind][day] = version
+
+    def _store_batches(self, rollups: DataFrame) -> dict[str, dict]:
+        """Write rollups under their ``batch_id`` and describe each batch that has rows."""
+        version = uuid.uuid4().hex
+        path = f"{self.path}/batches/version={version}"
+        with_day(rollups, self.zone).hint("rebalance", "batch_id", "day").write.partitionBy("batch_id", "day").parquet(path)
+        added: dict[str, dict] = {}
+        for row in self._parts("batches", {version}, "batch_id").select("batch_id", "day").distinct().collect():
+            added.setdefault(row.batch_id, {"version": version, "days": [], "loaded": True})["days"].append(day_key(row.day))
+        return added
+
+    def _parts(self, kind: str, versions: set[str], *keys: str) -> DataFrame:
+        """The rows of some folders, with their version and day as partition columns."""
+        schema = T.StructType([*SERVING_SCHEMA.fields, *(T.StructField(key, T.StringType()) for key in ("version", *keys))])
+        root = f"{self.path}/{kind}"
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/version={v}" for v in sorted(versions)))
+
+    def _existing(self, state: dict) -> DataFrame:
+        return with_day(self.spark.read.parquet(state["existing"]).select(*ROLLUP_COLUMNS), self.zone)
+
+    def _rows(self, state: dict, kind: str, folders: dict[str, str]) -> DataFrame:
+        """The rows of each day from the folder that counts for it."""
+        versions: dict[str, list[str]] = {}
+        for day, version in folders.items():
+            versions.setdefault(version, []).append(day)
+        in_place = versions.pop(_IN_PLACE, None)
+        chosen = reduce(lambda a, b: a | b, ((F.col("version") == v) & on_days(days) for v, days in versions.items()), F.lit(False))
+        rows = self._parts(kind, set(versions)).where(chosen).drop("version")
+        if in_place is None:
+            return rows
+        return rows.unionByName(self._existing(state).where(_near(in_place)).where(on_days(in_place)))
+
+    def _batch_rows(self, batches: dict[str, dict]) -> DataFrame:
+        """The rows of these batches on the days on which they count."""
+        batches = {b: batch for b, batch in batches.items() if batch["days"]}
+        chosen = reduce(
+            lambda a, b: a | b,
+            ((F.col("version") == batch["version"]) & (F.col("batch_id") == b) & on_days(batch["days"]) for b, batch in batches.items()),
+            F.lit(False),
         )
+        return self._parts("batches", {batch["version"] for batch in batches.values()}, "batch_id").where(chosen)
 
-    def apply(self, batch_id: str, rollup: DataFrame) -> bool:
-        """Merge a batch rollup into the table once; a committed id is skipped.
-
-        Returns whether the batch was applied.
-        """
-        self.adopt()
-        if self.is_committed(batch_id):
-            return False
-        days = self.write_partial(batch_id, rollup)
-        self.refresh_days(days, batch_id)
-        self.commit(batch_id)
-        return True
 
+def _of(folders: dict[str, str], days: Iterable[str]) -> dict[str, str]:
+    return {day: folders[day] for day in days if day in folders}
 
-def with_day_schema():
-    from pyspark.sql import types as T
 
-    return T.StructType(ROLLUP_SCHEMA.fields + [T.StructField("day", T.DateType())])
+def _near(days: Iterable[str]) -> Column:
+    """A bound on ``date`` that holds for these days in any zone, and that Parquet readers can use to skip rows."""
+    known = sorted(date.fromisoformat(day) for day in days if day)
+    margin = timedelta(days=2)
+    inside = F.col("date").between(F.lit(known[0] - margin).cast("timestamp"), F.lit(known[-1] + margin).cast("timestamp")) if known else F.lit(False)
+    return inside | F.col("date").isNull() if "" in days else inside

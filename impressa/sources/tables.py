@@ -2,8 +2,9 @@
 
 A folder holds ``landing_files`` (listing of the landing folder), ``log_lines``
 (decompressed text of the landing files, one row per line), ``archive_rows``
-(the Parquet archive), ``serving_rollup`` (the serving table), ``run_ledger``
-and ``run_requests``.
+(the Parquet archive), ``serving_rollup`` (the serving table), ``rollup_partials``
+and ``batch_commits`` (rollups of earlier batches and when they were loaded),
+``run_ledger`` and ``run_requests``.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ class LogTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def landing_files(self) -> DataFrame:
@@ -40,6 +44,14 @@ class LogTables:
     def serving_rollup(self) -> DataFrame:
         return self.table("serving_rollup")
 
+    @property
+    def rollup_partials(self) -> DataFrame:
+        return self.table("rollup_partials")
+
+    @property
+    def batch_commits(self) -> DataFrame:
+        return self.table("batch_commits")
+
     @property
     def run_ledger(self) -> DataFrame:
         return self.table("run_ledger")

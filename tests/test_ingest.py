@@ -10,9 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from impressa.functions.logtime import local_date
+from impressa.operators import records
+from impressa.operators.rollup import daily_rollup
 from impressa.plans import jobs
-from impressa.plans.ingest import STEPS, StopAfterStep
+from impressa.plans.ingest import STEPS, StopAfterStep, log_files
+from impressa.schema import ROLLUP_COLUMNS
 from impressa.sinks.database import JdbcServingTable
+from impressa.sources.json_values import scan_values
 from impressa.sources.tables import LogTables
 
 UTC = dt.timezone.utc
@@ -89,7 +94,6 @@ def test_replay_changes_nothing(spark, root, clean):
 @pytest.mark.parametrize("step", STEPS)
 def test_resume_after_any_step(spark, root, clean, step):
     job = jobs.ingest_job(spark, root)
-    job.serving.adopt()
     with pytest.raises(StopAfterStep):
         job.run(stop_after=step)
     job.run()
@@ -107,7 +111,6 @@ def test_backlog_catch_up_equals_one_batch(spark, root, clean):
 
 def test_batches_in_any_order_equal_one(spark, root, clean):
     job = jobs.ingest_job(spark, root)
-    job.serving.adopt()
     pending = job.pending().select("file_id").orderBy(F.desc("file_id")).collect()
     for row in pending[::2] + pending[1::2]:
         job.run(files=spark.createDataFrame([(row.file_id,)], "file_id long"))
@@ -170,6 +173,7 @@ def test_empty_batch_writes_nothing(spark, root):
     t = LogTables(spark, root)
     stems = t.landing_files.select(F.regexp_replace("name", r"\.json\.gz$", "").alias("source"))
     job = jobs.ingest_job(spark, root, archive=t.archive_rows.unionByName(stems, allowMissingColumns=True))
+    job.serving.merge_repeated_keys()
     before = job.serving.read().collect()
     archive_before = job.archive.read().count()
     assert job.run() is None
@@ -177,3 +181,14 @@ def test_empty_batch_writes_nothing(spark, root):
     assert job.serving.read().collect() == before
     assert job.archive.read().count() == archive_before
     assert job.rejects().isEmpty()
+
+
+def test_rebuilt_days_have_what_the_logs_give(spark, root):
+    t = LogTables(spark, root)
+    day = local_date(F.col("date")).alias("day")
+    chosen = F.coalesce(F.col("day").between("2024-08-10", "2024-08-16"), F.lit(False))
+    plain = lambda rows: sorted(map(str, rows.select(*ROLLUP_COLUMNS, day).collect()))
+    found = jobs.rebuild_serving_days(spark, root)
+    fresh = daily_rollup(records.impressions(scan_values(t.lines_of(log_files(t.landing_files))))).fillna(0, ["max_position"])
+    assert plain(found.where(chosen)) == plain(fresh.withColumn("day", day).where(chosen)) != []
+    assert plain(found.where(~chosen)) == plain(t.serving_rollup.withColumn("day", day).where(~chosen))

@@ -47,14 +47,26 @@ def batch(spark, count: int):
     return spark.createDataFrame([values], ROLLUP_SCHEMA)
 
 
-def test_stopped_base_and_uncommitted_batches_do_not_count(spark, scratch_dir):
-    store = ServingStore(spark, scratch_dir + "/table")
-    store.create(batch(spark, 100).withColumn("day", F.lit(None).cast("date")))
-    spark.sparkContext._jvm.java.io.File(store.base_path).mkdirs()  # what a stopped write leaves
-    store.adopt()
-    store.write_partial("stopped", batch(spark, 5))
+def table(spark, folder: str, rows) -> ServingStore:
+    """A store that took over ``rows`` as an existing table."""
+    rows.write.parquet(folder + "/existing")
+    store = ServingStore(spark, folder + "/table")
+    assert store.take_over(folder + "/existing") and not store.take_over(folder + "/existing")
+    return store
+
+
+def test_batches_stopped_before_their_commit_do_not_count(spark, scratch_dir):
+    store = table(spark, scratch_dir, batch(spark, 100))
+
+    def stop():
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        store.apply("stopped", batch(spark, 5), stored=stop)
     store.apply("next", batch(spark, 1))
     assert [r.count_event for r in store.read().collect()] == [101]
+    assert store.apply("stopped", batch(spark, 5)) and not store.apply("stopped", batch(spark, 5))
+    assert [r.count_event for r in store.read().collect()] == [106]
 
 
 def archived(spark, *objects: str):
@@ -79,14 +91,13 @@ def test_archive_takes_clashing_names_and_changing_types(spark, scratch_dir):
 def test_new_empty_table_has_columns_and_takes_batches(spark, scratch_dir):
     store = ServingStore(spark, scratch_dir + "/table")
     assert store.create() and not store.create()
-    assert spark.read.parquet(store.serving_path).columns == SERVING_COLUMNS
+    assert store.read().columns == SERVING_COLUMNS
     store.apply("one", batch(spark, 5))
-    assert [r.count_event for r in spark.read.parquet(store.serving_path).collect()] == [5]
+    assert [r.count_event for r in store.read().collect()] == [5]
 
 
 def test_standardised_terms_outlast_later_batches(spark, scratch_dir):
-    store = ServingStore(spark, scratch_dir + "/table")
-    store.create(batch(spark, 2).withColumns({"search_term": F.lit("hoà"), "day": F.lit(None).cast("date")}))
+    store = table(spark, scratch_dir, batch(spark, 2).withColumn("search_term", F.lit("hoà")))
     assert store.standardize_terms() == [None]
     store.apply("next", batch(spark, 1).withColumn("search_term", F.lit("hòa")))
     assert [(r.search_term, r.count_event) for r in store.read().collect()] == [("hòa", 3)]
