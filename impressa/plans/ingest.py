@@ -31,7 +31,7 @@ from impressa.operators import records
 from impressa.operators.rollup import daily_rollup
 from impressa.session import checkpoint_root
 from impressa.sinks.archive import ArchiveStore, archive_records
-from impressa.sinks.files import child_names, is_written, path_exists
+from impressa.sinks.files import finished_writes, path_exists
 from impressa.sinks.serving import ServingStore
 from impressa.sources.json_values import DEFAULT_CHUNK_LINES, scan_values
 
@@ -106,8 +106,7 @@ class IngestJob:
 
     def _finished(self, folder: str) -> list[str]:
         """Batches whose rows under ``folder`` were written to the end."""
-        names = [n for n in child_names(self.spark, folder) if n.startswith("batch_id=")]
-        return [n.split("=", 1)[1] for n in names if is_written(self.spark, f"{folder}/{n}")]
+        return finished_writes(self.spark, folder, "batch_id")
 
     def batch_ids(self) -> list[str]:
         return self._finished(self.manifests)
@@ -176,7 +175,7 @@ class IngestJob:
         # 4: archive each file of the batch that is not archived yet.
         source = F.substring(F.col("file_name"), F.lit(1), F.length("file_name") - F.lit(8))
         archived = archive_records(values, source)
-        self.archive.write_new(archived, sources=files)
+        self.archive.write_new(archived, sources=files, batch=batch_id)
         self._stop("archive", stop_after)
 
         # 5: mark the files done; this also finishes the batch.

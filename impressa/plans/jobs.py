@@ -23,6 +23,7 @@ from impressa.sinks.files import path_exists
 from impressa.sinks.ledger import KEY, KeyedLedger
 from impressa.sinks.serving import ServingStore
 from impressa.sources.json_values import scan_values
+from impressa.sources.landing import list_landing, read_lines
 from impressa.sources.tables import LogTables
 
 
@@ -103,6 +104,17 @@ def archive_new_files(spark: SparkSession, root: str) -> DataFrame:
     return job.archive.read()
 
 
+def first_load(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+    """Start a new site: load every log file of the folder ``landing`` into a new warehouse; returns the serving table.
+
+    Run again, it loads what has arrived since.
+    """
+    job = IngestJob(spark, warehouse, list_landing(spark, landing), lambda files: read_lines(files, landing))
+    job.serving.create()
+    job.run()
+    return job.serving.read()
+
+
 def _store(spark: SparkSession, root: str) -> ServingStore:
     t = LogTables(spark, root)
     store = ServingStore(spark, scratch_path(spark, "serving"))

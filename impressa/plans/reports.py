@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from impressa.functions.logtime import LOCAL_ZONE, archive_day, local_date, ntz_to_instant, slot_token
 from impressa.functions.names import (
@@ -68,11 +69,29 @@ def scan_json_typed(t: LogTables) -> DataFrame:
     )
 
 
+_SCHEMA_PART = re.compile(r"`(?:[^`]|``)*`|OBJECT<|[^`<>,:\s]+(?=: )")
+
+
 def _struct_ddl(schema: str) -> str:
     """Turn a variant schema string (OBJECT<...>) into a Spark DDL type."""
-    ddl = schema.replace("OBJECT<", "STRUCT<")
-    return re.sub(r"(?<=[<,] )([^:<>,`\s][^:<>,`]*?)(?=: )|(?<=<)([^:<>,`\s][^:<>,`]*?)(?=: )",
-                  lambda m: f"`{m.group(0)}`", ddl)
+    quoted = lambda part: "STRUCT<" if part == "OBJECT<" else part if part[0] == "`" else f"`{part}`"
+    return _SCHEMA_PART.sub(lambda match: quoted(match[0]), schema)
+
+
+def distinct_names(kind: T.DataType) -> T.DataType:
+    """The type with names that differ by more than case, as tables need it: later ones get underscores at their end."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(distinct_names(kind.elementType), kind.containsNull)
+    if not isinstance(kind, T.StructType):
+        return kind
+    fields, taken = [], set()
+    for field in kind:
+        name = field.name or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        fields.append(T.StructField(name, distinct_names(field.dataType), field.nullable))
+    return T.StructType(fields)
 
 
 def inferred_objects(objs: DataFrame) -> tuple[DataFrame, str]:
@@ -80,6 +99,7 @@ def inferred_objects(objs: DataFrame) -> tuple[DataFrame, str]:
 
     Inference is one distributed aggregate (``schema_of_variant_agg``); parsing
     uses ``from_json`` with that schema, so a repeated key keeps its last value.
+    Fields whose names differ only in case become columns of their own.
     """
     conf, repeated = objs.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
     before = conf.get(repeated)
@@ -91,7 +111,9 @@ def inferred_objects(objs: DataFrame) -> tuple[DataFrame, str]:
     if not schema or not schema.startswith("OBJECT<") or schema == "OBJECT<>":
         return objs.select("*", F.lit(None).alias("record")), "STRUCT<>"
     ddl = _struct_ddl(schema)
-    return objs.select("*", F.from_json("text", ddl).alias("record")), ddl
+    record = F.from_json("text", ddl)
+    kind = objs.select(record.alias("record")).schema["record"].dataType
+    return objs.select("*", record.cast(distinct_names(kind)).alias("record")), ddl
 
 
 def scan_json_inferred(t: LogTables) -> DataFrame:

@@ -30,6 +30,12 @@ def refuse_skipped(spark: SparkSession, folder: str) -> None:
         raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename them first: {', '.join(names[:20])}")
 
 
+def finished_writes(spark: SparkSession, path: str, key: str) -> list[str]:
+    """Values of the folders ``<key>=<value>`` under ``path`` to which a Spark write was finished."""
+    fs, p = hadoop_path(spark, f"{path}/{key}=*/_SUCCESS")
+    return sorted(str(s.getPath().getParent().getName()).split("=", 1)[1] for s in fs.globStatus(p) or [])
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, p = hadoop_path(spark, path)

@@ -7,7 +7,6 @@ grouping at all.
 
 from __future__ import annotations
 
-import json
 import re
 
 import pandas as pd
@@ -34,7 +33,7 @@ def classify_line(body: str):
     s = body.strip(_JSON_WS)
     try:
         obj, end = _DECODER.raw_decode(s, 0)
-    except (json.JSONDecodeError, RecursionError):
+    except (ValueError, RecursionError):  # syntax errors, and constants like NaN that JSON lacks
         return "bad", None, None
     if end != len(s):
         return "bad", None, None

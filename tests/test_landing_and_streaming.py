@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from impressa.plans.ingest import IngestJob
+from impressa.plans.jobs import first_load
 from impressa.sources.landing import list_landing, read_lines
 from impressa.sources.json_values import scan_values
 from impressa.streaming.ingest import StreamingIngest, landing_stream
@@ -53,7 +54,7 @@ def test_read_landing_folder(spark, scratch_dir):
     files = list_landing(spark, folder)
     assert sorted(r.name for r in files.collect()) == sorted(list(FILES) + ["notes_1.txt"])
     logs = files.where(F.col("name").endswith(".json.gz"))
-    lines = read_lines(spark, [r.path for r in logs.collect()])
+    lines = read_lines(logs, folder)
     values = scan_values(lines, chunk_lines=2)
     got = {(r.file_name, r.seq): r.kind for r in values.collect()}
     first = "impr.20240830_0840.json.gz"
@@ -69,14 +70,36 @@ def test_logs_that_spark_skips_are_refused_whenever_they_arrive(spark, scratch_d
     folder = os.path.join(scratch_dir, "landing")
     write_landing(folder)
     source = landing_stream(spark, folder)
-    stream = StreamingIngest(spark, os.path.join(scratch_dir, "stream"), lambda files: read_lines(spark, []), landing=folder)
+    stream = StreamingIngest(spark, os.path.join(scratch_dir, "stream"), lambda files: read_lines(files, folder), landing=folder)
     with gzip.open(os.path.join(folder, name), "wt") as fh:
         fh.write("{}")
     with pytest.raises(RuntimeError, match=name):
         stream.run_available(source, os.path.join(scratch_dir, "ckpt"))
-    for read in (list_landing, landing_stream):
-        with pytest.raises(ValueError, match=name):
-            read(spark, folder)
+    with pytest.raises(ValueError, match=name):
+        landing_stream(spark, folder)
+    # Read as a batch, such files are like any other.
+    loaded = first_load(spark, folder, os.path.join(scratch_dir, "loaded"))
+    assert sum(r.count_event for r in loaded.collect()) == 6
+
+
+def test_first_load_takes_every_log_file_once(spark, scratch_dir):
+    folder, warehouse = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "warehouse")
+    assert first_load(spark, folder, warehouse).count() == 0  # there is no folder yet
+    os.makedirs(folder)
+    line = b'{"fluentd_time":"2024-08-30 08:40:01 +0700","track_id":"t1","position":%d}\n'
+    members = gzip.compress(line % 1) + gzip.compress(line % 2 + line % 3)
+    for name in ("_x.json.gz", ".x.json.gz", "x.json.gz"):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(members)
+    for name in ("x.json", "x.JSON.gz", "x.json.gz.tmp"):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(line % 99)
+    for _ in range(2):
+        assert [(r.max_position, r.count_event) for r in first_load(spark, folder, warehouse).collect()] == [(3, 9)]
+    with open(os.path.join(folder, "y.json.gz"), "wb") as out:
+        out.write(members[:-12])
+    with pytest.raises(Exception, match="y.json.gz can't be unzipped"):
+        first_load(spark, folder, warehouse)
 
 
 def _serving(df):
@@ -88,8 +111,7 @@ def test_stream_equals_batch(spark, scratch_dir):
     write_landing(folder)
 
     def lines_for(files):
-        paths = [os.path.join(folder, r.name) for r in files.select("name").collect()]
-        return read_lines(spark, paths)
+        return read_lines(files, folder)
 
     batch = IngestJob(spark, os.path.join(scratch_dir, "batch"), list_landing(spark, folder), lines_for)
     batch.run()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import gzip
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from impressa.functions.numbers import whole_number
 from impressa.plans.reports import inferred_objects
 from impressa.schema import ROLLUP_SCHEMA, SERVING_COLUMNS
-from impressa.sinks.archive import ArchiveStore, archive_records
+from impressa.sinks.archive import ARCHIVE_FIXED, ArchiveStore, archive_records
 from impressa.sinks.serving import ServingStore
+from impressa.sources.json_lines import classify_line
 from impressa.sources.json_values import json_text, scan_values, split_values
-from impressa.sources.landing import list_landing
 
 
 def kinds(text: str) -> list[tuple[str, str]]:
@@ -104,8 +104,28 @@ def test_standardised_terms_outlast_later_batches(spark, scratch_dir):
     assert store.standardize_terms() == []
 
 
-def test_files_that_spark_would_skip_are_refused(spark, scratch_dir):
-    with gzip.open(f"{scratch_dir}/_a.json.gz", "wt") as out:
-        out.write("{}")
-    with pytest.raises(ValueError, match="_a.json.gz"):
-        list_landing(spark, scratch_dir)
+def test_an_archive_write_that_stopped_is_done_again(spark, scratch_dir):
+    store = ArchiveStore(spark, scratch_dir + "/archive")
+    rows = archived(spark, *(f'{{"n":{i}}}' for i in range(10)))
+    rows.limit(3).write.partitionBy("source").parquet(store.path + "/archive_batch=b1")
+    os.remove(store.path + "/archive_batch=b1/_SUCCESS")  # what a stopped write leaves
+    assert store.sources().isEmpty()
+    assert store.write_new(rows, batch="b1") == 1 and store.write_new(rows, batch="b1") == 0
+    assert sorted(r.n for r in store.read().collect()) == list(range(10))
+
+
+def test_no_field_name_stops_or_empties_the_archive(spark, scratch_dir):
+    store = ArchiveStore(spark, scratch_dir + "/archive")
+    store.write_new(archived(spark, '{"app_ver":"1","a`b":2,"x: INT, y":3,"":4}', '{"APP_VER":"5","ctx":{"K":6,"k":7}}').withColumn("source", F.lit("s1")))
+    store.write_new(archived(spark, '{"app_ver":"8"}').withColumn("source", F.lit("s2")))
+    rows = store.read().drop(*ARCHIVE_FIXED)
+    found = [{name: value for name, value in r.asDict(recursive=True).items() if value is not None} for r in rows.collect()]
+    assert sorted(found, key=str) == [
+        {"APP_VER": "5", "ctx": {"K": 6, "k_": 7}},
+        {"_": 4, "a`b": 2, "app_ver_": "1", "x: INT, y": 3},
+        {"app_ver_": "8"},
+    ]
+
+
+def test_lines_with_constants_are_bad():
+    assert [classify_line(line)[0] for line in ('{"a":NaN}', "-Infinity", '{"a":1}', " 7 ", "[", "[" * 100_000)] == ["bad", "bad", "object", "scalar", "bad", "bad"]
