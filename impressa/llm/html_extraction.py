@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from .common import about
 
 #: Elements whose text is never shown as text of the page.
-SILENT = frozenset("head title script style template noscript noframes iframe object svg math select option textarea button datalist audio video canvas".split())
+SILENT = frozenset("head title script style template noscript noframes iframe object svg select option textarea button datalist audio video canvas".split())
 #: Elements that stand as blocks of their own.
 BLOCKS = frozenset(
     "html body main article section nav aside header footer form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
@@ -51,9 +51,15 @@ BESIDE_NAMES = (
 ).split()
 CONTENT_NAMES = "article content main post entry story text body page".split()
 _LANDMARKS = {"article": 1, "main": 1, "nav": 0, "header": 0, "footer": 0, "aside": 0, "form": 0}
+_LAYOUT_WEIGHT = 4
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names_beside(features: list[str]) -> bool:
+    """Whether an element's tag or names tell of a part beside the content."""
+    return any(_LANDMARKS.get(f[4:]) == 0 if f.startswith("tag=") else f[5:] in BESIDE_NAMES for f in features)
+
+
 class _Tree(HTMLParser):
     """The blocks of a page: parents, features, labels, and runs of text."""
 
@@ -69,8 +75,14 @@ class _Tree(HTMLParser):
         self.feed(html)
         self.close()
         for node, (length, linked) in enumerate(zip(self.length, self.linked)):
+            if not node:
+                self.features[node].append(f"beside={any(map(_names_beside, self.features))}")
             if length:
-                self.features[node] += [f"length={min(3, length.bit_length() // 3)}", f"links={round(4 * linked / length)}"]
+                self.features[node] += [f"length={max(1, min(3, length.bit_length() // 3))}", f"links={round(4 * linked / length)}"]
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` is a comment up to the next ``>``, whatever it says."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag, attrs):
         if self.silent[:1] == ["head"] and (tag == "body" or len(self.silent) == 1 and tag not in _IN_HEAD):
@@ -175,6 +187,9 @@ class BlockModel:
                 links[node] = self.links.get(features[0], unknown)
                 depth[node] = depth[parents[node]] + 1 if parent >= 0 else 0
                 node += 1
+        # Siblings are much alike, so what many of them show counts less than as often.
+        below = np.flatnonzero(parents >= 0)
+        local[below] /= np.sqrt(np.bincount(parents[below], minlength=len(parents))[parents[below], None])
         local[roots] += self.root
         order = np.argsort(depth, kind="stable")
         levels = np.split(order, np.searchsorted(depth[order], np.arange(1, depth.max() + 1)))
@@ -202,7 +217,20 @@ def labelled_layouts() -> Iterator[str]:
     """Pages whose parts are marked by ``data-content``: 1 for main text, 0 for the rest."""
     words = cycle("a page has many parts and some of them are the text that readers came for".split())
     say = lambda n: " ".join(next(words) for _ in range(n)) + "."
-    paragraphs = lambda k: f"<h1>{say(6)}</h1>" + "".join(f"<p>{say((7 * k + 23 * i) % 60 + 1)}</p>" for i in range(k % 7 + 1))
+    others = (  # what else a text may be made of
+        lambda n: f"<ul>{f'<li>{say(n)}</li>' * 3}</ul>",
+        lambda n: f"<ol><li><p>{say(n)}</p></li><li>{say(2)}</li></ol>",
+        lambda n: f"<table><caption>{say(3)}</caption><thead><tr><th>{say(1)}</th><th>{say(1)}</th></tr></thead><tbody>{f'<tr><td>{say(1)}</td><td>{say(n)}</td></tr>' * 3}</tbody></table>",
+        lambda n: f"<pre>{say(n)}</pre>",
+        lambda n: f"<blockquote>{say(n)}</blockquote><blockquote><p>{say(n)}</p></blockquote>",
+        lambda n: f"<figure><img><figcaption>{say(n)}</figcaption></figure>",
+        lambda n: f"<details><summary>{say(3)}</summary><p>{say(n)}</p>{say(n)}</details>",
+        lambda n: f"<dl><dt>{say(1)}</dt><dd>{say(n)}</dd><dt>{say(2)}</dt><dd>{say(3)}</dd></dl>",
+        lambda n: f"<h2>{say(3)}</h2><div>{say(n)}</div><section><h3>{say(2)}</h3><p>{say(n)}</p></section><address>{say(3)}</address>",
+        lambda n: f"<ul><li><a>{say(2)}</a> {say(n)}</li><li><a>{say(3)}</a></li></ul><h4>{say(2)}</h4>",
+    )
+    blocks = lambda k: [f"<p>{say((7 * k + 23 * i) % 60 + 1)}</p>" + others[(k + i) % len(others)](k % 20 + 1) * (i % 3 == 1) for i in range(k % 7 + 1)]
+    paragraphs = lambda k: f"<h1>{say(6)}</h1>" + "".join(blocks(k))
     beside = (
         lambda: "<ul>" + f"<li><a>{say(2)}</a></li>" * 5 + "</ul>",
         lambda: f"<p>{say(12)}</p>",
@@ -215,13 +243,15 @@ def labelled_layouts() -> Iterator[str]:
         tag = ("div", "section", "div", "aside", "ul")[k % 5] if shape else "div"
         aside = f'<{tag} data-content="0" class="{name}">{part}</{tag}>'
         text = holder.replace(">", ' data-content="1">') + paragraphs(k) + aside * inside + f"<p>{say(30)}</p></{re.match('<(.*?)[ >]', holder)[1]}>"
-        wrapper = CONTENT_NAMES[k % len(CONTENT_NAMES)] if k % 3 == 0 else "wrapper"
+        wrapper = CONTENT_NAMES[k % len(CONTENT_NAMES)] if k % 3 == 0 else "wrapper" * (k % 12 == 1)
         yield (
             f'<body data-content="0"><header>{say(3)}</header><nav>{beside[0]()}</nav><div class="{wrapper}" data-content="0">{aside * (not inside)}{text}</div>'
             f"<form>{say(4)}</form><aside>{part}</aside><footer>{say(9)}</footer></body>"
         )
     for k in range(120):  # pages that hold nothing but their text
-        yield f'<body data-content="1">{paragraphs(k) if k % 4 else say(5 * k + 1)}</body>'
+        text = paragraphs(k) if k % 4 else say(5 * k + 1)
+        yield f'<body data-content="1">{text}</body>'
+        yield f'<body data-content="1"><div class="{("wrapper", "container", *CONTENT_NAMES)[k % 10]}"><p>{say(k % 9 + 1)}</p></div></body>'
 
 
 def _counts(pages: list[str]) -> Counter:
@@ -236,7 +266,8 @@ def _counts(pages: list[str]) -> Counter:
 
 def train(pages: DataFrame | None = None, sample_rows: int = 2_000, smoothing: float = 0.5) -> BlockModel:
     """Count the labelled layouts and about ``sample_rows`` of those ``pages`` whose ``html`` has landmarks."""
-    counts = _counts(list(labelled_layouts()))
+    # Pages of one corpus use few elements in their texts; the layouts, which use all, weigh as much as several pages.
+    counts = Counter({key: _LAYOUT_WEIGHT * n for key, n in _counts(list(labelled_layouts())).items()})
     if pages is not None:
         marked = about(pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]")), sample_rows, "html")
 

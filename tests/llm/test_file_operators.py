@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -125,6 +126,36 @@ def test_main_text_of_pages_whose_head_is_not_closed(start):
     assert html_extraction.train().extract(pages) == [say, say]
 
 
+ELEMENTS = {
+    "list": "<ul><li>One</li><li>Two words</li></ul><ol><li>First</li></ol>",
+    "table": "<table><caption>Towns</caption><tr><th>Town</th><td>12</td></tr></table>",
+    "code": "<pre>x = 1</pre>",
+    "quote": "<blockquote><p>So it is.</p></blockquote>",
+    "figure": "<figure><img src=a><figcaption>The sea</figcaption></figure>",
+    "details": "<details><summary>More</summary>Hidden words</details>",
+    "terms": "<dl><dt>Sea</dt><dd>Water</dd></dl>",
+    "formula": "<p>As <math><mi>x</mi></math> grows</p>",
+}
+
+
+@pytest.mark.parametrize("element", ELEMENTS)
+@pytest.mark.parametrize("holder", ["article", 'div class="post-content"'])
+def test_main_text_keeps_every_element_of_an_article(element, holder):
+    say = "Plain words about the weather in a small town by the sea."
+    text = f"<h1>Title</h1><p>{say}</p>{ELEMENTS[element]}<p>End.</p>"
+    page = f"<nav><ul><li><a href=/>Home</a></li></ul></nav><{holder}>{text}</{holder.split()[0]}><footer><p>Legal</p></footer>"
+    assert html_extraction.train().extract([page])[0].split() == re.sub("<[^>]+>", " ", text).split()
+
+
+def test_main_text_of_short_pages_and_malformed_markup():
+    pages = {"hello": "hello", "<p>One short one.</p>": "One short one.", "<div class=wrapper><p>Hi there.</p></div>": "Hi there.", "<article>Hi</article>": "Hi"}
+    pages |= {"<![foo[x]]>a": "a", "<![if !IE]>b<![endif]>": "b", "<nav><a>Home</a></nav>": ""}
+    assert html_extraction.train().extract(list(pages)) == list(pages.values())
+    pick = random.Random(1)
+    markup = ["<", "!", "[", "]", ">", "--", "</", "a", "p", "?", "CDATA[", "doctype", "&#x", ";", "=", '"', "title", "script", "/"]
+    html_extraction.train().extract(["".join(pick.choices(markup, k=pick.randint(1, 14))) for _ in range(3000)])
+
+
 def test_nearest_vectors_equal_comparing_all(spark):
     pick = np.random.default_rng(5)
     vectors = pick.normal(size=(300, 12)).astype(np.float32)
