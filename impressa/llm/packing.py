@@ -96,9 +96,9 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, tokens: int = 2048) -> Dat
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for part in (batch.iloc[at : at + 1000] for batch in batches for at in range(0, len(batch), 1000)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(part["doc_id"], part["text"]):
                 ids = encode(text) + end
                 total = len(ids) // 4
                 bounds = [0, *range(total % tokens or tokens, total, tokens), total]
@@ -110,7 +110,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, tokens: int = 2048) -> Dat
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def place(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = 10_000) -> DataFrame:
+def place(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = 5_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``; columns of these names are replaced.
 
     Pieces are stored first, since their number sets that of the groups: a task
