@@ -138,10 +138,15 @@ class IngestJob:
         todo = todo.checkpoint()
         if todo.isEmpty():
             return None
+        return self.load(todo, stop_after)
+
+    def load(self, files: DataFrame, stop_after: str | None = None) -> str:
+        """Process files (``file_id``, ``name``, ``source``) as a new batch, pending or not; returns its id.
+
+        Sources that are archived already keep their archive as it is.
+        """
         batch_id = self.next_batch_id()
-        todo.select("file_id", "name", "source").write.mode("overwrite").parquet(
-            f"{self.manifests}/batch_id={batch_id}"
-        )
+        files.select("file_id", "name", "source").write.mode("overwrite").parquet(f"{self.manifests}/batch_id={batch_id}")
         self._stop("fixed", stop_after)
         self.process(batch_id, stop_after=stop_after)
         return batch_id

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from impressa.operators import records
 from impressa.operators.rollup import daily_rollup
-from impressa.plans import reports
+from impressa.plans import audits, reports
 from impressa.plans.ingest import IngestJob, StopAfterStep, log_files
 from impressa.schema import SERVING_COLUMNS
 from impressa.session import scratch_path
@@ -73,6 +73,18 @@ def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return _serving(job)
 
 
+def reload_lost_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the files that are archived though no batch brought them into the serving table; returns that table.
+
+    They become a batch of their own, whose manifest names them.
+    """
+    job = ingest_job(spark, root)
+    lost = audits.lost_files(LogTables(spark, root)).checkpoint()
+    if not lost.isEmpty():
+        job.load(lost)
+    return _serving(job)
+
+
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     job = ingest_job(spark, root)
     job.run()
@@ -189,7 +201,7 @@ def rebuild_serving_days(spark: SparkSession, root: str, first_day: str = "2024-
     """Roll these days up again from all log files and put the result in the place of what the table has for them."""
     t = LogTables(spark, root)
     store = _store(spark, root)
-    rollup = daily_rollup(records.impressions(scan_values(t.lines_of(log_files(t.landing_files)))))
+    rollup = daily_rollup(records.impressions(scan_values(t.lines_of(log_files(t.landing_files)), keep_text=False, keep_keys=False, numbered=False)))
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
     store.replace_days([first + timedelta(days=n) for n in range((last - first).days + 1)], rollup)
     return store.read()

@@ -40,13 +40,15 @@ def values(
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     text: bool = True,
     keys: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
     """Split JSON values of all files, or of ``files`` (a frame with ``name``).
 
-    ``text`` and ``keys`` say whether the job needs the values' text and key lists.
+    ``text``, ``keys`` and ``numbered`` say whether the job needs the values' text,
+    key lists and place in their file.
     """
     lines = t.log_lines if files is None else t.lines_of(files)
-    return scan_values(lines, chunk_lines, keep_text=text, keep_keys=keys)
+    return scan_values(lines, chunk_lines, keep_text=text, keep_keys=keys, numbered=numbered)
 
 
 # ---------------------------------------------------------------- scans
@@ -238,7 +240,7 @@ def normalize_tones_query(t: LogTables, modern: bool = False, decomposed: bool =
 
 
 def term_variant_groups(t: LogTables) -> DataFrame:
-    imp = records.impressions(values(t, text=False), keep_bad_time=True)
+    imp = records.impressions(values(t, text=False, numbered=False), keep_bad_time=True)
     typed = imp.where((F.col("term_code") == "s") & (F.col("raw_term") != ""))
     per_raw = typed.groupBy("raw_term").agg(F.count(F.lit(1)).alias("n"))
     standard = per_raw.withColumn("search_term", standardize_tones(F.col("raw_term")))
@@ -251,7 +253,7 @@ def term_variant_groups(t: LogTables) -> DataFrame:
 
 
 def _timed_objects(t: LogTables) -> DataFrame:
-    v = records.with_time(records.objects(values(t, text=False)))
+    v = records.with_time(records.objects(values(t, text=False, numbered=False)))
     return v.where(F.col("lt.status") == "ok")
 
 
@@ -299,7 +301,7 @@ def approx_distinct_terms_daily(t: LogTables, rsd: float = 0.01) -> DataFrame:
 
 
 def daily_rollup_query(t: LogTables, files: DataFrame | None = None) -> DataFrame:
-    return daily_rollup(records.impressions(values(t, files, text=False)))
+    return daily_rollup(records.impressions(values(t, files, text=False, numbered=False)))
 
 
 def slot_ingest(t: LogTables, run_time: str = DEFAULT_RUN_TIME, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -401,7 +403,7 @@ TOP_K_BUCKETS = 64
 
 
 def field_profile(t: LogTables) -> DataFrame:
-    o = records.objects(values(t, text=False, keys=True))
+    o = records.objects(values(t, text=False, keys=True, numbered=False))
     pairs = o.select(
         F.explode(F.expr("transform(keys, (k, i) -> named_struct('field', k, 'code', substring(ktypes, i + 1, 1)))"))
         .alias("p")
@@ -435,7 +437,7 @@ def validate_raw_batch(t: LogTables, strict: bool = False) -> DataFrame:
 
 
 def _validate(t: LogTables) -> DataFrame:
-    v = records.with_time(values(t, text=False))
+    v = records.with_time(values(t, text=False, numbered=False))
     is_obj = F.col("kind") == "object"
     region_code = records.field_code("region")
     pos_code = records.field_code("position")
@@ -463,14 +465,14 @@ def _validate(t: LogTables) -> DataFrame:
 
 
 def rejects_by_slot_day(t: LogTables) -> DataFrame:
-    r = records.rejects(values(t, text=False))
+    r = records.rejects(values(t, text=False, numbered=False))
     return r.groupBy(slot_date(F.col("file_name")).alias("slot_date"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"), F.countDistinct("file_name").alias("files")
     )
 
 
 def duplicate_values_by_file(t: LogTables) -> DataFrame:
-    o = records.objects(values(t))
+    o = records.objects(values(t, numbered=False))
     per_text = o.groupBy("file_name", "text").agg(F.count(F.lit(1)).alias("n"))
     out = per_text.groupBy("file_name").agg(
         F.sum("n").cast("long").alias("objects"), F.count(F.lit(1)).alias("distinct_objects")
@@ -488,7 +490,7 @@ def archive_reconcile(t: LogTables) -> DataFrame:
         "source",
     )
     objs = (
-        records.objects(values(t, matched.select(F.col("file_name").alias("name")), text=False))
+        records.objects(values(t, matched.select(F.col("file_name").alias("name")), text=False, numbered=False))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("file_objects"))
     )

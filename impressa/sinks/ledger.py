@@ -57,6 +57,19 @@ class KeyedLedger:
             F.when(F.col("won"), F.lit("inserted")).otherwise(F.lit("duplicate")).alias("status"),
         )
 
+    def refusals(self, requests: DataFrame) -> DataFrame:
+        """Requests whose key is taken, with the earlier request that took it: ``recorded_by``, null if the ledger has it already."""
+        known = self.read().select(*KEY, F.lit(None).cast("long").alias("request_id"), F.lit(True).alias("held"))
+        asked = requests.select(*KEY, F.col("request_id").cast("long"), F.lit(False).alias("held"))
+        holders = (
+            known.unionByName(asked)
+            .groupBy(F.col("dt").alias("key_dt"), F.col("dag_id").alias("key_dag"))
+            .agg(F.min("request_id").alias("first_id"), F.max("held").alias("held"))
+        )
+        same_key = F.col("dt").eqNullSafe(F.col("key_dt")) & F.col("dag_id").eqNullSafe(F.col("key_dag"))
+        refused = requests.join(holders, same_key).where(F.col("held") | (F.col("request_id") != F.col("first_id")))
+        return refused.select(*requests.columns, F.when(~F.col("held"), F.col("first_id")).alias("recorded_by"))
+
     def append_unique(self, requests: DataFrame, strict: bool = False) -> DataFrame:
         """Record new keys once; returns each request's status (materialised)."""
         self.create()

@@ -270,6 +270,7 @@ def scan_values(
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     keep_text: bool = True,
     keep_keys: bool = True,
+    numbered: bool = True,
 ) -> DataFrame:
     """Every top-level JSON value and reject of every file in ``lines``.
 
@@ -281,7 +282,8 @@ def scan_values(
     first-appearance order and their type codes) and ``fvals``/``ftypes`` (the
     eight impression fields, last value of a repeated key). Without
     ``keep_text`` or ``keep_keys`` those columns are null, which saves moving
-    them out of the Python workers.
+    them out of the Python workers. Without ``numbered``, ``seq`` is null, which
+    saves a count of all values and a join with it.
     """
 
     def parse(pdf):
@@ -388,6 +390,9 @@ def scan_values(
         )
     )
     items = items.unionByName(unfinished)
+    value_columns = ["line_no", "kind", "text", "keys", "ktypes", "fvals", "ftypes"]
+    if not numbered:
+        return items.select("file_name", F.lit(None).cast("long").alias("seq"), *value_columns)
 
     counts = items.groupBy("file_name", "chunk").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.select(
@@ -400,13 +405,7 @@ def scan_values(
     return items.join(offsets, ["file_name", "chunk"]).select(
         "file_name",
         (F.col("offset") + F.col("lseq")).alias("seq"),
-        "line_no",
-        "kind",
-        "text",
-        "keys",
-        "ktypes",
-        "fvals",
-        "ftypes",
+        *value_columns,
     )
 
 

@@ -2,8 +2,9 @@
 
 A folder holds ``landing_files`` (listing of the landing folder), ``log_lines``
 (decompressed text of the landing files, one row per line), ``archive_rows``
-(the Parquet archive), ``serving_rollup`` (the serving table), ``rollup_partials``
-and ``batch_commits`` (rollups of earlier batches and when they were loaded),
+(the Parquet archive), ``serving_rollup`` (the serving table), ``batch_manifests``,
+``rollup_partials`` and ``batch_commits`` (files and rollups of earlier batches and when
+they were loaded),
 ``run_ledger`` and ``run_requests``.
 """
 
@@ -52,6 +53,10 @@ class LogTables:
     def batch_commits(self) -> DataFrame:
         return self.table("batch_commits")
 
+    @property
+    def batch_manifests(self) -> DataFrame:
+        return self.table("batch_manifests")
+
     @property
     def run_ledger(self) -> DataFrame:
         return self.table("run_ledger")

@@ -15,7 +15,6 @@ from collections import Counter, defaultdict
 import pandas as pd
 
 from impressa.functions.tones import standardize
-from impressa.sources.json_values import split_values
 
 FIELDS = ["fluentd_time", "track_id", "page_id", "block_id", "search_term", "position", "region", "platform"]
 DEFAULTS = {"fluentd_time": None, "region": "0"}
@@ -48,11 +47,25 @@ def parse(raw):
     return json.loads(raw, parse_float=_Num)
 
 
+def split_text(text):
+    """Yield (kind, source text) for each value, and for each reject up to the end of the line with the error."""
+    decoder, at = json.JSONDecoder(), 0
+    while rest := text[at:].lstrip(" \t\r\n"):
+        at = len(text) - len(rest)
+        try:
+            value, end = decoder.raw_decode(text, at)
+            kind = {dict: "object", list: "array"}.get(type(value), "scalar")
+        except json.JSONDecodeError as error:
+            kind, end = "bad", error.pos + len(text[error.pos :].split("\n", 1)[0])
+        yield kind, text[at:end]
+        at = end
+
+
 def values(root):
     """[(file_name, seq, kind, raw, obj)] for every file."""
     out = []
     for f, text in file_texts(root).items():
-        for i, (_, kind, raw, _) in enumerate(split_values(text, open_end=False), start=1):
+        for i, (kind, raw) in enumerate(split_text(text), start=1):
             obj = parse(raw) if kind == "object" else None
             out.append((f, i, kind, raw, obj))
     return out
