@@ -49,14 +49,14 @@ def parse(raw):
 
 def split_text(text):
     """Yield (kind, source text) for each value, and for each reject up to the end of the line with the error."""
-    decoder, at = json.JSONDecoder(), 0
-    while rest := text[at:].lstrip(" \t\r\n"):
-        at = len(text) - len(rest)
+    decoder, begin, at = json.JSONDecoder(), re.compile(r"[^ \t\r\n]"), 0
+    while found := begin.search(text, at):
+        at = found.start()
         try:
             value, end = decoder.raw_decode(text, at)
             kind = {dict: "object", list: "array"}.get(type(value), "scalar")
         except json.JSONDecodeError as error:
-            kind, end = "bad", error.pos + len(text[error.pos :].split("\n", 1)[0])
+            kind, end = "bad", (text + "\n").index("\n", error.pos)
         yield kind, text[at:end]
         at = end
 
