@@ -9,7 +9,7 @@ not touch keep their files. Layout under the store's folder::
     snapshots/000000012.json                 which folders count, for each day and batch
     serving/version=<v>/day=.../             the rows that users read
     base/version=<v>/day=.../                rows that belong to no stored batch
-    batches/version=<v>/batch_id=.../day=... each batch's own rollup
+    batches/version=<v>/day=.../             the rollups of one or more batches, with their ids
 
 The merge rule (greatest depth, summed counts) adds counts, so applying a batch twice
 would double count. Instead each batch's rollup is stored once under its id, and the
@@ -239,7 +239,7 @@ class ServingStore:
         """Write rollups under their ``batch_id`` and describe each batch that has rows."""
         version = uuid.uuid4().hex
         path = f"{self.path}/batches/version={version}"
-        with_day(rollups, self.zone).hint("rebalance", "batch_id", "day").write.partitionBy("batch_id", "day").parquet(path)
+        with_day(rollups, self.zone).hint("rebalance", "day").write.partitionBy("day").parquet(path)
         added: dict[str, dict] = {}
         for row in self._parts("batches", {version}, "batch_id").select("batch_id", "day").distinct().collect():
             added.setdefault(row.batch_id, {"version": version, "days": [], "loaded": True})["days"].append(day_key(row.day))
@@ -269,14 +269,14 @@ class ServingStore:
         return rows.unionByName(self._existing(state).where(_near(in_place)).where(on_days(in_place)))
 
     def _batch_rows(self, batches: dict[str, dict]) -> DataFrame:
-        """The rows of these batches on the days on which they count."""
-        batches = {b: batch for b, batch in batches.items() if batch["days"]}
-        chosen = reduce(
-            lambda a, b: a | b,
-            ((F.col("version") == batch["version"]) & (F.col("batch_id") == b) & on_days(batch["days"]) for b, batch in batches.items()),
-            F.lit(False),
-        )
-        return self._parts("batches", {batch["version"] for batch in batches.values()}, "batch_id").where(chosen)
+        """The rows of these batches on the days on which they count, by a join, since there may be thousands of batches."""
+        counting = [(batch["version"], b, day) for b, batch in batches.items() for day in batch["days"]]
+        rows = self._parts("batches", {version for version, _, _ in counting}, "batch_id")
+        if not counting:
+            return rows.drop("version")
+        named = rows.where(on_days(day for _, _, day in counting)).withColumn("day_key", F.coalesce(F.col("day").cast("string"), F.lit("")))
+        chosen = self.spark.createDataFrame(counting, "version string, batch_id string, day_key string")
+        return named.join(F.broadcast(chosen), chosen.columns, "left_semi").drop("version", "day_key")
 
 
 def _of(folders: dict[str, str], days: Iterable[str]) -> dict[str, str]:
