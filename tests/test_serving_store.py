@@ -124,7 +124,7 @@ def test_untouched_days_keep_their_files(spark, store):
     assert all(os.path.getmtime(f) == t for f, t in files.items())
 
 
-def test_thousands_of_batches_can_be_imported_and_folded(spark, scratch_dir):
+def test_thousands_of_batches_can_be_imported_withdrawn_and_folded(spark, scratch_dir):
     n, key = 3000, (DAYS[1], "t1", "p", "phở", "b", 1, "ios")
     spark.createDataFrame([(*key, 3, 1)], ROLLUP_SCHEMA).write.parquet(f"{scratch_dir}/existing")
     store = ServingStore(spark, f"{scratch_dir}/table")
@@ -132,7 +132,9 @@ def test_thousands_of_batches_can_be_imported_and_folded(spark, scratch_dir):
     one = spark.createDataFrame([(*key, 9, 2), (None, *key[1:], 9, 1)], ROLLUP_SCHEMA)
     ids = spark.range(n).select(F.col("id").alias("batch_id"))
     store.import_batches(one.crossJoin(ids), ids)
-    assert len(store.fold(str(i) for i in range(n - 1))) == n - 1
+    assert store.withdraw("7")
+    assert found(store.read()) == {(*key, 9, 2 * n - 1), (None, *key[1:], 9, n - 1)}
+    assert len(store.fold(str(i) for i in range(n - 1))) == n - 2
     assert {r.batch_id: r["count"] for r in store.contents().groupBy("batch_id").count().collect()} == {None: 2, str(n - 1): 2}
 
 
