@@ -129,3 +129,11 @@ def test_no_field_name_stops_or_empties_the_archive(spark, scratch_dir):
 
 def test_lines_with_constants_are_bad():
     assert [classify_line(line)[0] for line in ('{"a":NaN}', "-Infinity", '{"a":1}', " 7 ", "[", "[" * 100_000)] == ["bad", "bad", "object", "scalar", "bad", "bad"]
+
+
+def test_a_source_without_objects_counts_as_archived(spark, scratch_dir):
+    store = ArchiveStore(spark, scratch_dir)
+    rows = archived(spark, '{"app_ver":"1"}').withColumn("source", F.lit("s1"))
+    both = spark.createDataFrame([("s1",), ("s2",)], "source string")
+    assert store.write_new(rows, sources=both) == 2 and store.write_new(rows, sources=both) == 0
+    assert {r.source for r in store.sources().collect()} == {"s1", "s2"} and store.read().count() == 1
