@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -109,6 +110,30 @@ def test_backlog_catch_up_equals_one_batch(spark, root, clean):
     assert serving_dict(jobs.backlog_catch_up(spark, root)) == clean
 
 
+def test_backlog_is_committed_slot_by_slot_and_resumes_after_a_stop(spark, root, clean, monkeypatch):
+    job = jobs.ingest_job(spark, root)
+    names = [r.name for r in job.pending().collect()]
+    slots = sorted({(re.findall(r"[0-9]{8}_[0-9]{4}", name) or ["without slot"])[0] for name in names})
+    commit, committed = job.serving.snapshots.add, []
+
+    def stop_at_second(state):
+        if len(committed) == 1:
+            raise OSError("no space left")
+        commit(state)
+        committed.append(list(state["batches"]))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(job.serving.snapshots, "add", stop_at_second)
+        with pytest.raises(OSError):
+            job.catch_up()
+    assert committed == [[f"000000001-{slots[0]}"]]
+    first = sum(r.count_event for r in job.serving.read().collect())
+    job.catch_up()
+    assert list(job.serving.snapshots.latest()["batches"]) == [f"000000001-{slot}" for slot in slots]
+    assert serving_dict(job.serving.read()) == clean and job.pending().isEmpty()
+    assert first <= sum(count for _, count, _ in clean.values())
+
+
 def test_batches_in_any_order_equal_one(spark, root, clean):
     job = jobs.ingest_job(spark, root)
     pending = job.pending().select("file_id").orderBy(F.desc("file_id")).collect()
