@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from impressa.functions.logtime import with_log_time
 from impressa.plans import catalog
 
 
@@ -30,3 +33,12 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_file_filter_is_broadcast(spark, data_root):
     plan = _plan(catalog.slot_ingest(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _logical(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_filter_on_the_log_time_matches_it_a_few_times_at_most(spark):
+    timed = with_log_time(spark.range(3).selectExpr("cast(id as string) as text"), F.col("text"))
+    assert _logical(timed.where("lt.status = 'ok'").select("lt.instant")).count("RLIKE") <= 3
