@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressa.sources.json_values import _DECODER, object_details
+from impressa.sources.json_values import _DECODER, impression_fields
 
 _JSON_WS = " \t\r\n"
 _BLANK = re.compile(r"^[ \t\r\n]*$")
@@ -38,8 +38,7 @@ def classify_line(body: str):
     if end != len(s):
         return "bad", None, None
     if isinstance(obj, dict):
-        _, _, fvals, ftypes = object_details(obj)
-        return "object", fvals, ftypes
+        return "object", *impression_fields(obj)
     if isinstance(obj, list):
         return "array", None, None
     return "scalar", None, None

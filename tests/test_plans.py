@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from impressa.functions.logtime import with_log_time
 from impressa.plans import catalog
+from impressa.sources.json_values import scan_values
 
 
 def _plan(df) -> str:
@@ -42,3 +43,11 @@ def _logical(df) -> str:
 def test_a_filter_on_the_log_time_matches_it_a_few_times_at_most(spark):
     timed = with_log_time(spark.range(3).selectExpr("cast(id as string) as text"), F.col("text"))
     assert _logical(timed.where("lt.status = 'ok'").select("lt.instant")).count("RLIKE") <= 3
+
+
+def test_split_values_leave_nothing_in_the_cache(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached().keySet())
+    lines = spark.createDataFrame([("a.json.gz", n, body) for n, body in enumerate(['{"a": 1}', "{", '"b": 2}', "["])], "file_name string, line_no long, body string")
+    assert scan_values(lines, chunk_lines=2).count() == 3
+    assert set(cached().keySet()) == before
