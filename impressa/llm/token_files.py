@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -176,31 +177,34 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = read_manifest(spark, folder)
     before = F.sum("ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    placed = manifest.select("name", F.coalesce(before, F.lit(0)).alias("before"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.ids").load(folder)
-    files = files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content").join(F.broadcast(placed), "name")
+    placed = manifest.select("shard", "name", F.coalesce(before, F.lit(0)).alias("before")).repartitionById(max(1, manifest.count()), "shard")
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for content, before in zip(batch["content"], batch["before"]):
-                yield from _documents(memoryview(content), before)
+            for name, before in zip(batch["name"], batch["before"]):
+                with store.open_input_file(f"{root}/{name}") as file:
+                    yield from _documents(file, before)
 
-    return files.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _documents(data: memoryview, before: int) -> Iterator[pd.DataFrame]:
-    if bytes(data[:8]) != MAGIC:
+def _documents(file: pa.NativeFile, before: int) -> Iterator[pd.DataFrame]:
+    """The documents of one file, of which only the blocks at hand are in memory."""
+    if file.read_at(len(MAGIC), 0) != MAGIC:
         raise ValueError("not a file of token ids")
-    starts_at, index_at, _ = (int(x) for x in np.frombuffer(data[-24:], "<i8"))
-    starts = np.frombuffer(data[starts_at:index_at], "<i8")
-    docs = pa.ipc.open_stream(data[index_at:-24]).read_all()
+    end = file.size() - 24
+    starts_at, index_at, _ = (int(x) for x in np.frombuffer(file.read_at(24, end), "<i8"))
+    limits = np.append(np.frombuffer(file.read_at(index_at - starts_at, starts_at), "<i8"), starts_at)
+    docs = pa.ipc.open_stream(file.read_at(end - index_at, index_at)).read_all()
     first, count = docs["first"].to_numpy(), docs["count"].to_numpy()
     a = 0
     while a < len(first):
         # As many documents as make about one flush of ids, and one at least.
         z = max(a + 1, int(np.searchsorted(first + count, first[a] + _FLUSH_IDS, side="right")))
-        block = first[a] // BLOCK
-        ids = decode_blocks(data, starts[block : -(-(first[z - 1] + count[z - 1]) // BLOCK)])
+        block, last = first[a] // BLOCK, -(-(first[z - 1] + count[z - 1]) // BLOCK)
+        origin = int(limits[block])
+        ids = decode_blocks(memoryview(file.read_at(int(limits[last]) - origin, origin)), limits[block:last] - origin)
         at = first[a:z] - block * BLOCK
         yield pd.DataFrame({
             "doc_id": docs["doc_id"][a:z].to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get),

@@ -193,3 +193,9 @@ def test_large_ids_stay_exact_beside_a_null_one(spark, scratch_dir):
     warc.write(pages.union(again), scratch_dir + "/archive")
     found = {(r.page_id, r.refers_to) for r in warc.read(spark, scratch_dir + "/archive").collect()}
     assert found == {(None, None), (big[0], None), (big[1], None), (big[0] - 1, big[0])}
+
+
+def test_token_files_are_not_read_into_memory_as_a_whole(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    token_files.write(docs, scratch_dir + "/ids", tokenizer_file("word_bpe_49k.json"), end_id=1)
+    assert "content" not in token_files.read(spark, scratch_dir + "/ids")._jdf.queryExecution().toString()
