@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from impressa.functions.logtime import with_log_time
-from impressa.plans import catalog
+from impressa.plans import catalog, reports
 from impressa.sources.json_values import scan_values
+from impressa.sources.tables import LogTables
 
 
 def _plan(df) -> str:
@@ -51,3 +52,7 @@ def test_split_values_leave_nothing_in_the_cache(spark):
     lines = spark.createDataFrame([("a.json.gz", n, body) for n, body in enumerate(['{"a": 1}', "{", '"b": 2}', "["])], "file_name string, line_no long, body string")
     assert scan_values(lines, chunk_lines=2).count() == 3
     assert set(cached().keySet()) == before
+
+
+def test_late_events_are_counted_per_file_before_names_are_read(spark, sf_small):
+    assert _logical(reports.late_events_by_lag(LogTables(spark, sf_small))).count("Aggregate") == 2
