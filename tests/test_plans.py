@@ -56,3 +56,7 @@ def test_split_values_leave_nothing_in_the_cache(spark):
 
 def test_late_events_are_counted_per_file_before_names_are_read(spark, sf_small):
     assert _logical(reports.late_events_by_lag(LogTables(spark, sf_small))).count("Aggregate") == 2
+
+
+def test_field_profile_counts_equal_objects_before_it_takes_them_apart(spark, sf_small):
+    assert "Aggregate" in _logical(reports.field_profile(LogTables(spark, sf_small))).split("Generate")[1]
