@@ -169,9 +169,7 @@ class IngestJob:
         files = self.manifest(batch_id)
         listed = files.agg(F.count(F.lit(1)).alias("files"), F.collect_set("slot").alias("slots")).first()
         slots = sorted(listed["slots"])
-        if self.last_values is not None:
-            self.last_values.unpersist()
-        values = scan_values(self.lines_for(files), self.chunk_lines, keep_keys=False).persist()
+        values = scan_values(self.lines_for(files), self.chunk_lines, keep_keys=False)
         self.last_values = values
         impressions = records.impressions(values)
         if slots:

@@ -97,7 +97,7 @@ def archive_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Clean every ``*.json.gz`` landing file into a new archive; returns its rows."""
     t = LogTables(spark, root)
     files = log_files(t.landing_files).checkpoint()
-    values = scan_values(t.lines_of(files), keep_keys=False).persist()
+    values = scan_values(t.lines_of(files), keep_keys=False)
     rows = archive_records(values, F.substring(F.col("file_name"), F.lit(1), F.length("file_name") - F.lit(8)))
     store = ArchiveStore(spark, scratch_path(spark, "archive"))
     store.write_new(rows, sources=files)
@@ -109,7 +109,7 @@ def archive_new_files(spark: SparkSession, root: str) -> DataFrame:
     """Archive the pending files next to the existing archive; returns the archive."""
     job = ingest_job(spark, root)
     pending = job.pending().checkpoint()
-    values = scan_values(job.lines_for(pending), keep_keys=False).persist()
+    values = scan_values(job.lines_for(pending), keep_keys=False)
     rows = archive_records(values, F.substring(F.col("file_name"), F.lit(1), F.length("file_name") - F.lit(8)))
     job.archive.write_new(rows, sources=pending)
     job.archive.write_new(rows, sources=pending)

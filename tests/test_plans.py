@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from impressa.functions.logtime import with_log_time
-from impressa.plans import catalog, reports
+from impressa.plans import catalog, jobs, reports
 from impressa.sources.json_values import scan_values
 from impressa.sources.tables import LogTables
 
@@ -60,3 +60,10 @@ def test_late_events_are_counted_per_file_before_names_are_read(spark, sf_small)
 
 def test_field_profile_counts_equal_objects_before_it_takes_them_apart(spark, sf_small):
     assert "Aggregate" in _logical(reports.field_profile(LogTables(spark, sf_small))).split("Generate")[1]
+
+
+def test_archiving_leaves_nothing_in_the_cache(spark, sf_small):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached().keySet())
+    jobs.archive_parquet(spark, sf_small)
+    assert set(cached().keySet()) == before
