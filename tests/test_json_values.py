@@ -78,3 +78,22 @@ def test_split_rules():
     ]
     bad = [(k, r) for _, k, r, _ in split_values('{"a": 1, "b"\nxx\n{"c":1}', open_end=False)]
     assert bad == [("bad", '{"a": 1, "b"\nxx'), ("object", '{"c":1}')]
+
+
+def test_fields_stay_with_their_objects(spark):
+    # Made-up log text for the test: half a surrogate pair, and objects beside values without fields.
+    bodies = ['[1] {"track_id":"\\ud83d!","position":1.50}', "7 oops", '{"region":-0,"page_id":{"a":[1,"é"]}} {"platform":null}']
+    lines = spark.createDataFrame([("a.json.gz", n, body) for n, body in enumerate(bodies, start=1)], "file_name string, line_no long, body string")
+    found = {r.seq: r for r in scan_values(lines).collect()}
+    assert [found[n].kind for n in sorted(found)] == ["array", "object", "scalar", "bad", "object", "object"]
+    assert [found[n].line_no for n in sorted(found)] == [1, 1, 2, 2, 3, 3]
+    none = [None] * 8
+    assert [found[n].fvals for n in sorted(found)] == [
+        None,
+        [None, "�!", None, None, None, "1.50", None, None],
+        None,
+        None,
+        [None, None, '{"a":[1,"é"]}', None, None, None, "-0", None],
+        none,
+    ]
+    assert [found[n].ftypes for n in sorted(found)] == [None, "-s---f--", None, None, "--o---i-", "-------n"]
