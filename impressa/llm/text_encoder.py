@@ -96,6 +96,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """The encoder of this Python process for a tokenizer file."""
-    return TextEncoder(path)
+def encoder(path: str, most_words: int = 50_000) -> TextEncoder:
+    """The encoder of this Python process for a tokenizer file and a number of words to remember."""
+    return TextEncoder(path, most_words)

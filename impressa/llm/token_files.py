@@ -34,6 +34,8 @@ MAGIC = b"PFORIDS1"
 BLOCK = 1024
 _LANES = 32
 _FLUSH_IDS = 1 << 20
+# A task encodes a whole file's documents, whose rarer words come back often enough to be worth about 50 MB.
+_WORDS_REMEMBERED = 200_000
 
 
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
@@ -152,7 +154,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_bytes
         first = next(batches, None)
         if first is None:
             return
-        encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4").tobytes()
+        encode, end = encoder(tokenizer, _WORDS_REMEMBERED).encode, np.array([end_id], dtype="<u4").tobytes()
         shard = int(first["shard"].iloc[0])
         name = f"part-{shard:06d}.ids"
         with committed_file(folder, name) as out:

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from impressa.llm import decontamination, html_extraction, packing, similar_texts, token_files, vector_search, warc
-from impressa.llm.text_encoder import TextEncoder
+from impressa.llm.text_encoder import TextEncoder, encoder
 from impressa.session import ship_package
 
 
@@ -40,6 +40,14 @@ def test_word_by_word_encoding_equals_the_tokenizer(name):
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_ids_do_not_depend_on_how_many_words_are_remembered():
+    path = tokenizer_file("word_bpe_49k.json")
+    few, many = encoder(path, 2), encoder(path, 1000)
+    assert few is not many
+    for text in TEXTS * 2:
+        assert few.encode(text) == many.encode(text), repr(text)
+
+
 def test_blocks_of_ids_read_back():
     pick = np.random.default_rng(3)
     for high in (1, 2, 300, 50_000, 2**32 - 1):
