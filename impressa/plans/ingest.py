@@ -205,7 +205,9 @@ class IngestJob:
         self._stop("done", stop_after)
 
     def replay(self, batch_id: str) -> None:
-        """Submit an earlier batch again; a committed batch changes nothing."""
+        """Submit an earlier batch again; a finished batch that counts in the serving table changes nothing and isn't read."""
+        if batch_id in self._finished(self.done_path) and self.serving.is_loaded(batch_id):
+            return
         self.process(batch_id)
 
     def catch_up(self) -> list[str]:

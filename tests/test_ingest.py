@@ -92,6 +92,18 @@ def test_replay_changes_nothing(spark, root, clean):
     assert serving_dict(jobs.replay_ingest(spark, root)) == clean
 
 
+def test_replay_reads_a_batch_only_if_it_was_withdrawn(spark, root, clean, monkeypatch):
+    job = jobs.ingest_job(spark, root)
+    batch = job.run()
+    asked, lines_for = [], job.lines_for
+    monkeypatch.setattr(job, "lines_for", lambda files: asked.append(files) or lines_for(files))
+    job.replay(batch)
+    assert not asked
+    job.serving.withdraw(batch)
+    job.replay(batch)
+    assert len(asked) == 1 and serving_dict(job.serving.read()) == clean
+
+
 @pytest.mark.parametrize("step", STEPS)
 def test_resume_after_any_step(spark, root, clean, step):
     job = jobs.ingest_job(spark, root)
